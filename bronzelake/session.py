@@ -17,10 +17,19 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library depends on to a session and return it."""
+    """Apply the settings the library depends on to a session and return it.
+
+    The settings are also attached as job-local properties of the calling thread: the XML
+    reader looks case sensitivity up on the executors, and in some plans (a parse after a
+    shuffle, feeding a cached or written result) the session value did not reach it, which
+    silently let attribute ``SECID`` fill a field declared ``secid``.
+    """
+    sc = spark.sparkContext
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+        if sc.getLocalProperty(key) != value:
+            sc.setLocalProperty(key, value)
     return spark
 
 
