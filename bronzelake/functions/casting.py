@@ -33,7 +33,7 @@ def strict_double(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A date from YYYY-MM-DD text; other text and impossible dates give null."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def flag_is_true(text: Column) -> Column:

@@ -21,3 +21,8 @@ def mixed_script_words(text: Column) -> Column:
 
 def has_edge_white_space(text: Column) -> Column:
     return text.rlike(EDGE_WHITE_SPACE)
+
+
+def strip_white_space(text: Column) -> Column:
+    """Remove leading and trailing Unicode white space."""
+    return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

@@ -54,11 +54,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_partitions(spark: SparkSession, path: str) -> list[dt.date]:
     """Load dates present as ``load_date=`` directories under a dataset path."""
+    return list_partitions_named(spark, path, PARTITION_COLUMN)
+
+
+def list_partitions_named(spark: SparkSession, path: str, column: str) -> list[dt.date]:
+    """Dates present as ``<column>=YYYY-MM-DD`` directories under a path, ascending."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
-    prefix = PARTITION_COLUMN + "="
+    prefix = column + "="
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):

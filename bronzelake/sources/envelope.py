@@ -234,7 +234,7 @@ def last_block_with_id(blocks: Column, dataset_id: str, with_rows: bool) -> Colu
     chosen = F.filter(
         blocks, lambda b: (b["dataset_id"] == dataset_id) & ((b["n_rows"] > 0) if with_rows else F.lit(True))
     )
-    return F.element_at(chosen, -1)
+    return F.try_element_at(chosen, F.lit(-1))
 
 
 def rows_of_block(envelope: Column, block_idx: Column) -> Column:
