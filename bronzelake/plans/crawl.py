@@ -134,7 +134,7 @@ def late_landings(spark: SparkSession, base: str, max_delay_seconds: int = 3600)
     """Responses that landed more than ``max_delay_seconds`` after they were fetched."""
     configure(spark)
     feed = read_feed(spark, base).select("doc_id", "url", "status", "fetched_at", "landed_at")
-    delay = F.expr("timestampdiff(MICROSECOND, fetched_at, landed_at)")
+    delay = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("landed_at"))
     late = feed.where(delay > max_delay_seconds * 1_000_000).withColumn(
         "delay_seconds", F.floor(delay / 1_000_000).cast("long")
     )

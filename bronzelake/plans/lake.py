@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -126,10 +126,12 @@ def load_documents(
     layout: LakeLayout,
     select: Callable[[DataFrame], DataFrame] | None = None,
     resume: bool = False,
+    datasets: Iterable[str] | None = None,
 ) -> DataFrame:
     """Ingest responses into the lake, one load date per fetch day; return the manifest rows.
 
-    ``select`` narrows the accepted documents (for instance to one document per day).
+    ``select`` narrows the accepted documents (for instance to one document per day), and
+    ``datasets`` reloads only the named datasets.
     With ``resume``, a (dataset, date) whose stored manifest row and stored partition both
     match the plan is kept; every other planned partition is rewritten whole.
     """
@@ -146,6 +148,9 @@ def load_documents(
             accepted = select(accepted)
         winners = winning_blocks(accepted, LAKE).withColumn("load_date", F.to_date("fetched_at"))
         plan = plan_loads(winners)
+        if datasets is not None:
+            keep = set(datasets)
+            plan = [p for p in plan if p.dataset_id in keep]
         if plan:
             _write_datasets(spark, responses, accepted if select is not None else None, plan, layout, resume)
         manifest = spark.createDataFrame(
