@@ -54,7 +54,11 @@ def snapshot_changes(spark: SparkSession, base: str) -> DataFrame:
     presence = tagged.groupBy("pair", "id").agg(
         F.max(F.col("side") == "P").alias("_in_p"), F.max(F.col("side") == "L").alias("_in_l")
     )
-    judged = per_id.join(presence, ["pair", "id"])
+    # Null ids are a group of their own; join them null-safely.
+    judged = per_id.join(
+        presence.withColumnRenamed("pair", "_pair").withColumnRenamed("id", "_id"),
+        (F.col("pair") == F.col("_pair")) & F.col("id").eqNullSafe(F.col("_id")),
+    )
     change = (
         F.when(F.col("_in_l") & ~F.col("_in_p"), "added")
         .when(F.col("_in_p") & ~F.col("_in_l"), "removed")

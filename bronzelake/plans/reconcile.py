@@ -54,4 +54,5 @@ def feed_dictionary_diff(spark: SparkSession, base: str, day: str = "2026-10-01"
         .when(F.col("_in_lake") & ~F.col("_in_feed"), "removed")
         .when(F.col("_min_sides") < 2, "changed")
     )
-    return per_id.join(presence, "id").select("id", change.alias("change")).where(F.col("change").isNotNull())
+    judged = per_id.join(presence.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")))
+    return judged.select("id", change.alias("change")).where(F.col("change").isNotNull())
