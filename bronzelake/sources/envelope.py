@@ -186,7 +186,10 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     direct ``data`` child: block_idx, dataset_id, names, n_columns, n_rows) and reason (the first
     lake-mode rule the document breaks, null when it can be ingested).
     """
-    docs = with_text(responses).withColumn("envelope", parse(F.col("text"), row_names))
+    # The parse is the output of a generator (a one-element array, exploded), not a projected
+    # column: the optimizer inlines projected columns into filters pushed below them, which
+    # would parse every document once per reference to a rule that reads the envelope.
+    docs = with_text(responses).select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
     well_formed = (
         F.col("decoded_ok") & F.col("text").isNotNull() & (F.length("text") > 0)
         & F.col("envelope").isNotNull() & F.col("envelope")[CORRUPT].isNull()
@@ -206,8 +209,6 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     )
 
 
-
-
 def lake_winners(blocks: Column) -> Column:
     """Lake mode: per dataset id the last block that has rows; blocks without rows are skipped."""
     return F.filter(
