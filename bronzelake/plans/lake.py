@@ -198,6 +198,9 @@ def _write_datasets(
     )
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fill the cache with every task in parallel. Otherwise the first write, coalesced to
+        # its few output files, would parse all documents inside those few tasks.
+        rows.count()
         groups: dict[tuple[str, tuple[str, ...]], list[DatasetLoad]] = defaultdict(list)
         for p in todo:
             groups[(p.dataset_id, p.columns)].append(p)

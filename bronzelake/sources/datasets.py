@@ -25,7 +25,7 @@ from bronzelake.sources.envelope import (
     rows_of_block,
     unique_header,
 )
-from bronzelake.sources.feed import one_per_doc
+from bronzelake.sources.feed import one_per_doc, one_response_per_doc_spread
 
 LAKE = "lake"
 CATALOG = "catalog"
@@ -110,4 +110,4 @@ def project_columns(rows: DataFrame, columns: list[str]) -> list:
 
 def one_response_per_doc(responses: DataFrame) -> DataFrame:
     """Responses reduced to the columns parsing needs, one row per doc_id."""
-    return one_per_doc(responses.select(*[c for c in _INDEX_COLUMNS if c in responses.columns]))
+    return one_response_per_doc_spread(responses.select(*[c for c in _INDEX_COLUMNS if c in responses.columns]))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzelake.functions.urls import is_ok_status
+from bronzelake.sources.feed import spread_documents
 
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
@@ -189,7 +190,7 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     # The parse is the output of a generator (a one-element array, exploded), not a projected
     # column: the optimizer inlines projected columns into filters pushed below them, which
     # would parse every document once per reference to a rule that reads the envelope.
-    docs = with_text(responses).select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
+    docs = with_text(spread_documents(responses)).select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
     well_formed = (
         F.col("decoded_ok") & F.col("text").isNotNull() & (F.length("text") > 0)
         & F.col("envelope").isNotNull() & F.col("envelope")[CORRUPT].isNull()
