@@ -1,8 +1,8 @@
 """Continuous lake mode: every micro-batch of landed responses completes its fetch dates.
 
 A response belongs to the load date of its fetched_at however late it lands. Each micro-batch
-is first appended to a staging table (partition ``batch_id``, overwritten if the batch is
-replayed after a restart); then every fetch date the batch touches is re-ingested from all
+is first appended to a staging table (partitions ``fetch_day``/``batch_id``, overwritten if
+the batch is replayed after a restart, so a reread prunes to the touched dates); then every fetch date the batch touches is re-ingested from all
 staged responses of that date with the batch lake-mode job, which replaces exactly that date's
 partitions and manifest rows. So after any sequence of batches, restarts included, each date
 holds what one batch ingest of all its documents would write.
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzelake.plans.lake import LakeLayout, load_documents
+from bronzelake.operators import lake
+from bronzelake.plans.lake import MANIFEST_SCHEMA, LakeLayout, load_documents
 from bronzelake.session import configure
 
 STAGING = "_staging"
@@ -31,7 +32,7 @@ def run_ingest(spark: SparkSession, stream: DataFrame, layout: LakeLayout, check
         staged = batch.withColumn("fetch_day", F.to_date("fetched_at")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(staging)
+            .partitionBy("fetch_day", "batch_id").parquet(staging)
         )
         days = [r["fetch_day"] for r in staged.select("fetch_day").distinct().collect()]
         if not days:
@@ -47,4 +48,9 @@ def run_ingest(spark: SparkSession, stream: DataFrame, layout: LakeLayout, check
 
 
 def manifest(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    return spark.read.parquet(layout.manifest).select("dataset_id", "load_date", "n_rows", "n_docs")
+    """Manifest rows of every date loaded so far; empty before the first batch lands."""
+    if lake.exists(spark, layout.manifest):
+        stored = spark.read.parquet(layout.manifest)
+    else:
+        stored = spark.createDataFrame([], MANIFEST_SCHEMA)
+    return stored.select("dataset_id", "load_date", "n_rows", "n_docs")
