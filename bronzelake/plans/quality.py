@@ -56,11 +56,16 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Nulls, empty strings, distinct values and maximum length of every column, newest snapshots."""
     configure(spark)
     long = _latest_long(spark, base)
-    return long.groupBy("dictionary", "column").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_if(F.col("value") == "").alias("n_empty"),
-        F.count_distinct("value").alias("n_distinct"),
+    # Two plain aggregations instead of a distinct aggregate: the first combines repeats of a
+    # value map-side (so a value filling most of a column costs one row per task), the second
+    # counts the surviving values per column.
+    per_value = long.groupBy("dictionary", "column", "value").agg(F.count("*").alias("n"))
+    v = F.col("value")
+    return per_value.groupBy("dictionary", "column").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        F.coalesce(F.sum(F.when(v == "", F.col("n"))), F.lit(0)).alias("n_empty"),
+        F.count("value").alias("n_distinct"),
         F.max(F.char_length("value")).alias("max_length"),
     )
 
