@@ -187,3 +187,47 @@ def upsert_boards(spark: SparkSession, boards: DataFrame, root: str) -> DataFram
     if applied is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.parquet(f"{root}/applied_through={applied}").select(*[f.split()[0] for f in STATE_SCHEMA.split(", ")])
+
+
+def board_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Life of every board id across the board snapshots.
+
+    Per id: its code in the newest snapshot holding it, the first and last load dates it was
+    seen, how many snapshots held it, how many snapshots between those two dates missed it (a
+    board that vanished and came back), and whether the newest snapshot still lists it. Snapshot
+    dates are numbered once (one row per date, broadcast), so the missed count needs no range
+    join.
+    """
+    configure(spark)
+    boards = read_table(spark, base, "board_snapshots")
+    numbered = snapshots.load_dates(boards).select(
+        "load_date", F.row_number().over(Window.orderBy("load_date")).alias("date_no")
+    )
+    newest = boards.agg(F.max("load_date").alias("newest"))
+    # One row per (id, date) first: repeated rows of an id within a snapshot combine map-side.
+    per_day = boards.groupBy("id", "load_date").agg(F.max("boardid").alias("boardid"))
+    per_id = per_day.join(F.broadcast(numbered), "load_date").groupBy("id").agg(
+        F.max_by("boardid", "load_date").alias("boardid"),
+        F.min("load_date").alias("first_load_date"),
+        F.max("load_date").alias("last_load_date"),
+        F.count("*").alias("n_snapshots"),
+        (F.max("date_no") - F.min("date_no") + 1 - F.count("*")).cast("long").alias("n_missed"),
+    )
+    listed = per_id.join(F.broadcast(newest), per_id["last_load_date"] == newest["newest"], "left")
+    return listed.select(
+        "id", "boardid", "first_load_date", "last_load_date", "n_snapshots", "n_missed",
+        F.col("newest").isNotNull().alias("still_listed"),
+    )
+
+
+BOARD_LIFECYCLE_SQL = """
+WITH d AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS date_no
+           FROM (SELECT DISTINCT load_date FROM board_snapshots)),
+p AS (SELECT id, load_date, max(boardid) AS boardid FROM board_snapshots GROUP BY id, load_date)
+SELECT id, arg_max_null(boardid, load_date) AS boardid,
+       min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+       count(*) AS n_snapshots, max(date_no) - min(date_no) + 1 - count(*) AS n_missed,
+       max(load_date) = (SELECT max(load_date) FROM board_snapshots) AS still_listed
+FROM p JOIN d USING (load_date)
+GROUP BY id
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from bronzelake.plans import crawl, instruments, venues
+from bronzelake.plans import crawl, history, instruments, venues
 
 CASES = [
     (venues.read_bronze, venues.READ_BRONZE_SQL),
@@ -27,6 +27,7 @@ CASES = [
     (crawl.changed_documents, crawl.CHANGED_DOCUMENTS_SQL),
     (instruments.listing_orphans, instruments.LISTING_ORPHANS_SQL),
     (instruments.type_counts_rollup, instruments.TYPE_COUNTS_ROLLUP_SQL),
+    (history.board_lifecycle, history.BOARD_LIFECYCLE_SQL),
 ]
 
 
