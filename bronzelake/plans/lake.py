@@ -196,6 +196,10 @@ def _write_datasets(
     rows = extract_rows(one_response_per_doc(docs), names, LAKE, True, wanted).withColumn(
         "load_date", F.to_date("fetched_at")
     )
+    # Sorted within each task (no shuffle) so that each dataset's rows sit in their own cached
+    # batches, which the per-dataset filters below skip by their min/max statistics; the files
+    # also come out in document order.
+    rows = rows.sortWithinPartitions("dataset_id", "load_date", "doc_id", "block_idx", "row_idx")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Fill the cache with every task in parallel. Otherwise the first write, coalesced to
