@@ -10,7 +10,7 @@ Documents that meet are confirmed on their full sets before they are linked:
 
 1. Documents with equal sets become one node, so a group of exact copies costs one row.
 2. Half-keys that occur once are dropped before any table key is made; most documents end here.
-3. Every node is compared with the smallest node it meets in any table.
+3. Every node is compared with the most popular node it meets in any table.
 4. Where a table bucket still holds nodes of different components, all pairs across those
    components are compared. A large group of near copies is one component by then, so the work in
    its buckets is linear, and no pair that meets in a table is left out.
@@ -94,15 +94,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """(node, key, first) for each table key that several nodes have; first: the smallest of them."""
+    """(node, key, first) for each table key that several nodes have.
+
+    ``first`` is the node of the bucket that meets most others, as (popularity, node). In a group of
+    copies that is one with few changes of its own, which most of the others resemble.
+    """
     halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
-    repeated = halves.groupBy("place", "half").count().where("count > 1").drop("count")
-    halves = stored(halves.join(repeated, ["place", "half"], "left_semi"), "half-keys")
-    one = halves.where(F.col("place") < HALVES)
-    other = halves.where(F.col("place") >= HALVES).withColumnsRenamed({"place": "place_2", "half": "half_2"})
-    keys = one.join(other, "node").select("node", F.xxhash64("place", "half", "place_2", "half_2").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return keys.join(buckets.where("first < last").drop("last"), "key")
+    repeated = halves.groupBy("place", "half").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    halves = stored(halves.join(repeated, ["place", "half"]), "half-keys")
+    popular = halves.groupBy("node").agg(F.sum("met").alias("met"))
+    one = halves.where(F.col("place") < HALVES).drop("met").join(popular, "node")
+    other = halves.where(F.col("place") >= HALVES).select(
+        "node", F.col("place").alias("place_2"), F.col("half").alias("half_2")
+    )
+    keys = one.join(other, "node").select(
+        "node", "met", F.xxhash64("place", "half", "place_2", "half_2").alias("key")
+    )
+    buckets = keys.groupBy("key").agg(
+        F.max(F.struct("met", "node")).alias("first"), F.count(F.lit(1)).alias("members")
+    ).where("members > 1").drop("members")
+    return keys.drop("met").join(buckets, "key")
 
 
 def _across_components(members: DataFrame) -> DataFrame:
@@ -149,12 +160,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(_meetings(nodes), "meetings")
     meeting = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "row_key"))
     texts = stored(
-        docs.select("row_key", "text").join(meeting, "row_key").groupBy("node").agg(F.first("text").alias("text")),
+        docs.select("row_key", "text").join(meeting.hint("merge"), "row_key").groupBy("node").agg(F.first("text").alias("text")),
         "texts",
     )
 
-    nearest = members.where("node != first").groupBy(F.col("node").alias("a")).agg(F.min("first").alias("b"))
-    reached = smallest_reachable(_confirmed(nearest, texts), "a", "b")
+    nearest = members.groupBy(F.col("node").alias("a")).agg(F.max("first").alias("b")).select("a", "b.node")
+    reached = smallest_reachable(_confirmed(nearest.select("a", F.col("node").alias("b")), texts), "a", "b")
     component = F.coalesce("component", "node").alias("component")
     across = _across_components(members.join(reached, "node", "left").select("node", "key", component))
     links = _confirmed(stored(across, "across"), texts).unionByName(
