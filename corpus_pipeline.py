@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bronzelake.llm import mixing, near_duplicates, packing, quality, secrets
+from bronzelake.llm import mixing, near_duplicates, packing, secrets, text_quality
 from bronzelake.operators.durable import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -18,7 +18,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that a model of trusted text finds implausible go."""
-    return quality.without_low_quality(docs, spark.read.parquet(f"{base}/labels.parquet"))
+    return text_quality.without_low_quality(docs, spark.read.parquet(f"{base}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
