@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,44 +21,88 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from bronzelake.llm.words import find_words
 from bronzelake.operators.durable import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 500_000
-# How the vocabulary splits a lower-case word of printable ASCII characters.
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_REMEMBERED_WORDS = 1_500_000
+_DOCUMENTS = 1024  # tokenized at a time
+# How the vocabulary splits lower-case words of ASCII characters and western European letters.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+_PLAIN_WORD = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
 _BYTES_PER_ID = 4
 
 
-class _WordIds(dict):
-    """Token ids of each word as little-endian bytes, remembered because words repeat.
+class _PieceIds(dict):
+    """Token ids of each piece of a word as little-endian bytes, straight from the merge table."""
 
-    The vocabulary drops white space and never joins text across it, so a text's ids are those of
-    its words in a row. ASCII words go straight to the merge table, piece by piece; all others take
-    the tokenizer's full path with its Unicode rules.
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else self.spell(piece)[0][0]
+        self[piece] = ids = array("I", [token.id for token in self.merge(spelled)]).tobytes()
+        return ids
+
+
+class _WordIds:
+    """Tokenizes texts by their distinct words, whose ids are remembered because words repeat.
+
+    The vocabulary drops white space, never joins text across it and ignores case, so a text's ids
+    are those of its lower-case words in a row. Plain words are put together from their pieces; all
+    others take the tokenizer's full path with its Unicode rules.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
+        self.forget()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            merge = self.tokenizer.model.tokenize
-            ids = [token.id for piece in _ASCII_PIECES.findall(word.lower()) for token in merge(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
-        return found
+    def forget(self) -> None:
+        self.pieces = _PieceIds(self.tokenizer)
+        self.numbers: dict[int, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
-    def of_text(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, words))
+    def _learn(self, key: int, word: str) -> int:
+        if _PLAIN_WORD.fullmatch(word):
+            self.ids.frombytes(b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower()))))
+        else:
+            self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.ends.append(len(self.ids))
+        self.numbers[key] = number = len(self.numbers)
+        return number
+
+    def of_texts(self, texts: pa.Array) -> list[bytes]:
+        if len(self.numbers) > _REMEMBERED_WORDS:
+            self.forget()
+        words = find_words(texts)
+        keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data, known = words.data.tobytes(), self.numbers.get
+        numbers = [
+            self._learn(key, data[begin:end].decode()) if (number := known(key)) is None else number
+            for key, begin, end in zip(
+                keys.tolist(), words.begins[first].tolist(), words.ends[first].tolist(), strict=True
+            )
+        ]
+        of_word = np.array(numbers, np.int64)[inverse]
+        ends = np.frombuffer(self.ends, np.int64)
+        begins, sizes = ends[of_word], ends[of_word + 1] - ends[of_word]
+        total = np.concatenate(([0], np.cumsum(sizes)))
+        places = np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])
+        ids = np.frombuffer(self.ids, np.uint32)[places] if len(places) else np.zeros(0, np.uint32)
+        bounds = total[words.bounds]
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(vocabulary: str) -> _WordIds:
+    """One memory of words for all tasks that a Python worker runs."""
+    return _WordIds(Tokenizer.from_str(vocabulary))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -70,12 +116,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(Tokenizer.from_str(vocabulary))
+        words = _word_ids(vocabulary)
         part, seen = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
-                ids = [words.of_text(t.as_py()) + end for t in piece.column("text")]
+            for at in range(0, batch.num_rows, _DOCUMENTS):
+                piece = batch.slice(at, _DOCUMENTS)
+                ids = [x + end for x in words.of_texts(piece.column("text"))]
                 sizes = np.array([len(x) // _BYTES_PER_ID for x in ids], dtype=np.int64)
                 before = seen + np.cumsum(sizes) - sizes
                 seen += int(sizes.sum())

@@ -8,6 +8,7 @@ stays bounded however long a single text is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the position of its first word (n + 1)."""
+class Words(NamedTuple):
+    """All words of a text column in order."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray  # the number of the first word of each text, and of all words
+    data: np.ndarray  # the texts' bytes in a row
+    begins: np.ndarray  # where each word lies in them
+    ends: np.ndarray
+
+
+def find_words(texts: pa.Array) -> Words:
+    """The words of each text with their hashes."""
     data, offsets = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        none = np.zeros(0, np.int64)
+        return Words(none.astype(np.uint64), np.zeros(len(offsets), np.int64), data, none, none)
     inside = ~_IS_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -91,7 +103,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         b, e = begins[at:to] - low, ends[at:to] - low
         hashes[at:to] = mix((total[e] - total[b]) * inverse[b] + (e - b).astype(np.uint64))
         at = to
-    return hashes, np.searchsorted(begins, offsets)
+    return Words(hashes, np.searchsorted(begins, offsets), data, begins, ends)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -99,7 +111,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has its whole word sequence as the one shingle; one without words none.
     """
-    words, bounds = hash_words(texts)
+    words, bounds, *_ = find_words(texts)
     factor = mix(np.arange(1001, 1001 + size, dtype=np.uint64)) | np.uint64(1)
     full = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size if len(full) else 0):
