@@ -46,8 +46,13 @@ def payload_digest(payload: Column) -> Column:
 
 def _pieces(data: Column, size: int) -> Column:
     """``data`` cut into pieces of ``size`` bytes; one empty piece if there is none."""
-    last = F.floor(F.greatest(F.octet_length(data) - 1, F.lit(0)) / size).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(data, i * size + 1, F.lit(size)))
+
+    def cut(whole: Column) -> Column:
+        last = F.floor(F.greatest(F.octet_length(whole) - 1, F.lit(0)) / size).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(whole, i * size + 1, F.lit(size)))
+
+    # As the variable of an outer function the data is computed once, not once for each piece.
+    return F.transform(F.array(data), cut)[0]
 
 
 def _chunked(payload: Column) -> Column:
