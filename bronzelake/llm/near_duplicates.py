@@ -11,9 +11,9 @@ Documents that meet are confirmed on their full sets before they are linked:
 1. Documents with equal sets become one node, so a group of exact copies costs one row.
 2. Half-keys that occur once are dropped before any table key is made; most documents end here.
 3. Every node is compared with the most popular node it meets in any table.
-4. Where a table bucket still holds nodes of different components, all pairs across those
-   components are compared. A large group of near copies is one component by then, so the work in
-   its buckets is linear, and no pair that meets in a table is left out.
+4. Where a table bucket still holds nodes of different components, those outside its largest one
+   are compared with everything in the bucket, in blocks of bounded size. A large group of near
+   copies is mostly one component by then, and no pair that meets in a table is left out.
 
 A node is a 64-bit digest of the whole set. Texts travel only for nodes that meet another one.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzelake.llm.words import mix, shingle_sets
@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 HALVES = 10
 MINHASHES_PER_HALF = 3
+BLOCK = 128
 
 _SIGNATURE = "doc_id long, row_key long, n_shingles long, node long, halves array<long>"
 
@@ -116,23 +117,60 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     return keys.drop("met").join(buckets, "key")
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a table key but not a component, from members(node, key, component).
+def _parts(n: Column) -> Column:
+    return F.ceil(n / BLOCK).cast("int")
 
-    In each bucket the nodes outside its largest component are paired with all others, so a bucket
-    that one component fills costs nothing and one with few outsiders stays linear.
+
+def _across_components(members: DataFrame, nearest: DataFrame) -> DataFrame:
+    """(visitor, block, part) and (resident, block, part, component): what is left to compare.
+
+    Nodes with the same most popular neighbour form blocks of about BLOCK nodes. Where a table bucket
+    holds several components, each node outside its largest one visits all blocks found in that
+    bucket. A bucket that one component fills causes no visit, and one with few outsiders few.
     """
+    sizes = nearest.groupBy("b").agg(_parts(F.count(F.lit(1))).alias("n"))
+    block = F.xxhash64("b", F.pmod(F.xxhash64("a"), "n")).alias("block")
+    blocks = stored(nearest.join(sizes, "b").select(F.col("a").alias("node"), block), "blocks")
     parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = parts.groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")
     ).where("parts > 1").drop("parts")
-    mixed = members.join(main, "key")
-    outside = mixed.where("component != main").select(
-        "key", F.col("node").alias("a"), F.col("component").alias("component_a")
+    mixed = stored(members.join(main, "key").join(blocks, "node"), "mixed")
+    outside = mixed.where("component != main").select("key", F.col("node").alias("visitor"))
+    visits = outside.join(mixed.select("key", "block").distinct(), "key").select("visitor", "block").distinct()
+    visits = stored(visits, "visits")
+    visited = visits.groupBy("block").agg(_parts(F.count(F.lit(1))).alias("n"))
+    part = F.pmod(F.xxhash64("visitor"), "n").cast("int").alias("part")
+    component = members.select("node", "component").distinct()
+    residents = blocks.join(visited, "block").join(component, "node").select(
+        "node", "block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"), "component"
+    )
+    visitors = visits.join(visited, "block").select(
+        F.col("visitor").alias("node"), "block", part, F.lit(None).cast("long").alias("component")
     )
-    return outside.join(mixed, "key").where(
-        "component != component_a and (component = main or a < node)"
-    ).select("a", F.col("node").alias("b")).distinct()
+    return residents.unionByName(visitors)
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    """Links of visitors (without a component) to residents, one for each component they reach."""
+    nodes, components = table.column("node").to_pylist(), table.column("component").to_pylist()
+    sets = list(shingle_sets(table.column("text").combine_chunks(), SHINGLE_WORDS))
+    residents = [k for k, c in enumerate(components) if c is not None]
+    sizes = np.array([len(sets[k]) for k in residents])
+    shingles = np.concatenate([sets[k] for k in residents] or [np.zeros(0, np.uint64)])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(len(residents)), sizes)[order]
+    links = []
+    for k, own in enumerate(sets):
+        if components[k] is None and len(residents):
+            low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+            hits = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange((high - low).sum())
+            common = np.bincount(owner[hits], minlength=len(residents))
+            similar = np.flatnonzero(100 * common >= SIMILARITY_PERCENT * (len(own) + sizes - common))
+            reached = {components[residents[r]]: nodes[residents[r]] for r in similar.tolist()}
+            links += [(nodes[k], other) for other in reached.values() if other != nodes[k]]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,11 +202,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "texts",
     )
 
-    nearest = members.groupBy(F.col("node").alias("a")).agg(F.max("first").alias("b")).select("a", "b.node")
-    reached = smallest_reachable(_confirmed(nearest.select("a", F.col("node").alias("b")), texts), "a", "b")
+    nearest = members.groupBy(F.col("node").alias("a")).agg(F.max("first").alias("b"))
+    nearest = stored(nearest.select("a", F.col("b.node").alias("b")), "nearest")
+    reached = smallest_reachable(_confirmed(nearest.where("a != b"), texts), "a", "b")
     component = F.coalesce("component", "node").alias("component")
-    across = _across_components(members.join(reached, "node", "left").select("node", "key", component))
-    links = _confirmed(stored(across, "across"), texts).unionByName(
+    across = _across_components(members.join(reached, "node", "left").select("node", "key", component), nearest)
+    links = across.join(texts, "node").groupBy("block", "part").applyInArrow(_compare_block, "a long, b long").unionByName(
         reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
     )
     reached = smallest_reachable(links, "a", "b")
