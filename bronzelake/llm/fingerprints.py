@@ -30,35 +30,35 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def with_fingerprint(docs: DataFrame, text: str, key: str, out: str = "fingerprint") -> DataFrame:
-    """(key, out): the fingerprint of ``text`` for each value of the unique column ``key``.
+def with_fingerprint(docs: DataFrame, text: str, *keys: str, out: str = "fingerprint") -> DataFrame:
+    """(keys, out): the fingerprint of ``text`` for each row of ``docs``, which ``keys`` tell apart.
 
     A text of one word has that word as its term. Null texts and texts without words have the
     fingerprint 0. Equal texts have equal fingerprints.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
     neighbours = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("b"))
-    terms = docs.select(key, words.alias("words")).select(key, F.posexplode(neighbours).alias("place", "term"))
+    terms = docs.select(*keys, words.alias("words")).select(*keys, F.posexplode_outer(neighbours).alias("place", "term"))
     # The last word has no neighbour and counts only where it is the first too.
-    terms = terms.where(F.col("term.b").isNotNull() | (F.col("place") == 0)).select(
-        key, F.floor(F.col("place") / _RUN).alias("run"), F.xxhash64("term.a", "term.b").alias("hash")
+    terms = terms.where("term.b is not null or place = 0 or place is null").select(
+        *keys,
+        F.floor(F.col("place") / _RUN).alias("run"),
+        F.when(F.col("place").isNotNull(), F.xxhash64("term.a", "term.b")).alias("hash"),
     )
     lane = sum(1 << (16 * i) for i in range(_LANES))
     sums = [
         F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(lane))).alias(f"v{shift}")
         for shift in range(_BITS // _LANES)
     ]
-    runs = terms.groupBy(key, "run").agg(F.count(F.lit(1)).alias("n"), *sums)
+    runs = terms.groupBy(*keys, "run").agg(F.count("hash").alias("n"), *sums)
     votes = {
         shift + 16 * i: F.sum(F.shiftrightunsigned(f"v{shift}", 16 * i).bitwiseAND(F.lit(0xFFFF)))
         for shift in range(_BITS // _LANES)
         for i in range(_LANES)
     }
-    counted = runs.groupBy(key).agg(F.sum("n").alias("n"), *[v.alias(f"b{bit}") for bit, v in votes.items()])
+    counted = runs.groupBy(*keys).agg(F.sum("n").alias("n"), *[v.alias(f"b{bit}") for bit, v in votes.items()])
     bits = [F.when(2 * F.col(f"b{bit}") > F.col("n"), F.lit(_signed(1 << bit))).otherwise(F.lit(0)) for bit in votes]
-    fingerprint = reduce(Column.bitwiseOR, bits)
-    found = counted.select(key, fingerprint.cast("long").alias(out))
-    return docs.select(key).join(found, key, "left").withColumn(out, F.coalesce(out, F.lit(0).cast("long")))
+    return counted.select(*keys, reduce(Column.bitwiseOR, bits).cast("long").alias(out))
 
 
 def likeness(a: str, b: str) -> Column:
