@@ -23,8 +23,6 @@ from bronzelake.tables import read_table
 BODY_SIZE_PERCENTILES = (0.5, 0.9, 0.99)
 # Rank accuracy of percentile_approx: ranks are within n / accuracy of the exact rank.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ sketches.
-DISTINCT_RSD = 0.01
 
 
 def _distinct(col: str):
@@ -293,12 +291,17 @@ def _instrument_responses(feed: DataFrame) -> DataFrame:
 
 
 def approx_distinct_secids_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per fetch day, successful instrument responses and an HLL++ estimate of distinct secids."""
+    """Per fetch day, successful instrument responses and a sketch's estimate of distinct secids.
+
+    The sketch is exact for the few thousand instruments of a usual day. Landed copies are dropped on
+    narrow rows first, so that only one sketch per task and day is shuffled.
+    """
     configure(spark)
     resp = _instrument_responses(read_feed(spark, base)).where(urls.is_ok_status(F.col("status")))
-    return resp.groupBy(fetch_day(F.col("fetched_at")).alias("day")).agg(
-        _distinct("doc_id").alias("n_responses"),
-        F.approx_count_distinct("secid", DISTINCT_RSD).alias("approx_secids"),
+    once = one_per_doc(resp.select("doc_id", "secid", fetch_day(F.col("fetched_at")).alias("day")))
+    return once.groupBy("day").agg(
+        F.count("*").alias("n_responses"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("secid")).alias("approx_secids"),
     )
 
 

@@ -75,9 +75,10 @@ _SCD_VALUES = [c for c in BOARD_COLUMNS if c != "id"]
 def board_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     """One row per board version: maximal runs of consecutive snapshot dates with equal values."""
     configure(spark)
-    boards = read_table(spark, base, "board_snapshots").where(F.col("id").isNotNull())
+    boards = read_table(spark, base, "board_snapshots")
     date_idx = snapshots.load_dates(boards).withColumn("date_idx", F.row_number().over(Window.orderBy("load_date")))
     newest = boards.agg(F.max("load_date")).first()[0]
+    boards = boards.where(F.col("id").isNotNull())  # a date on which every id is null still counts as a date
     per_day = boards.dropDuplicates(["id", "load_date"]).join(F.broadcast(date_idx), "load_date")
     per_day = per_day.withColumn("_vals", F.struct(*_SCD_VALUES))
     w = Window.partitionBy("id").orderBy("date_idx")
@@ -114,7 +115,7 @@ def merge_board_snapshots(state: DataFrame | None, applied_through: dt.date | No
     snapshot is marked deleted and revived when it reappears. ``changed_on`` is the latest date
     on which the id was inserted, revived, or changed in a tracked value.
     """
-    fresh = boards.where(F.col("id").isNotNull())
+    fresh = boards
     if applied_through is not None:
         fresh = fresh.where(F.col("load_date") > F.lit(applied_through))
     new_dates = snapshots.load_dates(fresh)
@@ -128,7 +129,7 @@ def merge_board_snapshots(state: DataFrame | None, applied_through: dt.date | No
     newest = new_dates.agg(F.max("load_date").alias("_newest")).first()["_newest"]
     if newest is None:
         return None
-    rows = fresh.dropDuplicates(["id", "load_date"]).select("id", *TRACKED, "load_date")
+    rows = fresh.where(F.col("id").isNotNull()).dropDuplicates(["id", "load_date"]).select("id", *TRACKED, "load_date")
     events = rows.withColumn("_from_state", F.lit(False)).withColumn("_first_seen", F.col("load_date")).withColumn(
         "_changed_on", F.lit(None).cast("date")
     )

@@ -15,7 +15,7 @@ from bronzelake.functions.text import strip_white_space
 from bronzelake.operators import snapshots
 from bronzelake.operators.components import connected_components
 from bronzelake.session import checkpoint_root, configure
-from bronzelake.sources.envelope import last_block_with_id, parse_documents, rows_of_block
+from bronzelake.sources.envelope import ATTRIBUTE, last_block_with_id, parse_documents, rows_of_block
 from bronzelake.sources.feed import read_feed, with_url_parts
 from bronzelake.tables import read_table
 
@@ -51,7 +51,7 @@ def newest_pages(
 
 
 def _attr(name: str):
-    return F.col("r").getField("_" + name)
+    return F.col("r").getField(ATTRIBUTE + name)
 
 
 def security_boards_latest(spark: SparkSession, base: str) -> DataFrame:
@@ -123,8 +123,8 @@ def security_description_latest(spark: SparkSession, base: str) -> DataFrame:
     pages = newest_pages(read_feed(spark, base), "security", "description", DESCRIPTION_ATTRIBUTES, True, True)
 
     def value_of(name: str):
-        hits = F.filter("rows", lambda r: r.getField("_name") == name)
-        return F.try_element_at(hits, F.lit(-1)).getField("_value")
+        hits = F.filter("rows", lambda r: r.getField(ATTRIBUTE + "name") == name)
+        return F.try_element_at(hits, F.lit(-1)).getField(ATTRIBUTE + "value")
 
     cols = []
     for out, name, convert in DESCRIPTION_FIELDS:
@@ -163,7 +163,7 @@ def listings_per_market(spark: SparkSession, base: str) -> DataFrame:
     engines = snapshots.latest(read_table(spark, base, "engine_snapshots")).select(
         F.col("id").alias("trade_engine_id"), F.col("name").alias("engine_name")
     )
-    joined = boards.join(F.broadcast(markets), "market_id").join(F.broadcast(engines), "trade_engine_id")
+    joined = boards.join(markets, "market_id").join(engines, "trade_engine_id")
     return joined.groupBy("market_id").agg(
         F.min("market_name").alias("market_name"),
         F.min("engine_name").alias("engine_name"),

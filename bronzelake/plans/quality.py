@@ -84,7 +84,7 @@ def whitespace_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 # An optional minus sign followed by base-10 digits.
-_INFER_INT = r"^-?[0-9]+$"
+_INFER_INT = r"^-?[0-9]+\z"
 
 
 def infer_column_types(spark: SparkSession, base: str) -> DataFrame:

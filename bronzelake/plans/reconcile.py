@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bronzelake.operators import snapshots
 from bronzelake.plans.lake import fetched_between
 from bronzelake.session import configure
-from bronzelake.sources.envelope import last_block_with_id, parse_documents, rows_of_block, unique_header
+from bronzelake.sources.envelope import ATTRIBUTE, last_block_with_id, parse_documents, rows_of_block, unique_header
 from bronzelake.sources.feed import read_feed, with_url_parts
 from bronzelake.tables import BOARD_COLUMNS, read_table
 
@@ -30,7 +30,7 @@ def first_index_boards(feed: DataFrame, day: dt.date) -> DataFrame:
     first = docs.agg(F.min_by(page, F.struct("fetched_at", "doc_id")).alias("p"))
     rows = first.select(F.col("p.columns").alias("columns"), F.explode("p.rows").alias("r"))
     return rows.select(
-        *[F.when(F.array_contains("columns", c), F.col("r").getField("_" + c)).alias(c) for c in BOARD_COLUMNS]
+        *[F.when(F.array_contains("columns", c), F.col("r").getField(ATTRIBUTE + c)).alias(c) for c in BOARD_COLUMNS]
     )
 
 

@@ -84,7 +84,7 @@ def venue_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     boards = snapshots.latest(read_table(spark, base, "board_snapshots")).drop("load_date").distinct()
     markets = snapshots.latest(read_table(spark, base, "market_snapshots")).drop("load_date").distinct()
     engines = snapshots.latest(read_table(spark, base, "engine_snapshots")).drop("load_date").distinct()
-    joined = _hierarchy(boards, F.broadcast(markets), F.broadcast(engines))
+    joined = _hierarchy(boards, markets, engines)
     out = joined.select(
         strict_int(F.col("id")).alias("board_id"), "boardid", "board_title",
         strict_int(F.col("market_id")).alias("market_id"), "market_name",
@@ -110,7 +110,7 @@ def venue_summary_daily(spark: SparkSession, base: str, date: str = "2026-09-30"
     boards = snapshots.as_of(read_table(spark, base, "board_snapshots"), date)
     markets = snapshots.as_of(read_table(spark, base, "market_snapshots"), date)
     engines = snapshots.as_of(read_table(spark, base, "engine_snapshots"), date)
-    return _summary(_hierarchy(boards, F.broadcast(markets), F.broadcast(engines)), ())
+    return _summary(_hierarchy(boards, markets, engines), ())
 
 
 VENUE_SUMMARY_DAILY_SQL = """

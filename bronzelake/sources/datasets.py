@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzelake.sources.envelope import (
+    ATTRIBUTE,
     catalog_winners,
     lake_winners,
     parse_documents,
@@ -104,7 +105,7 @@ def project_columns(rows: DataFrame, columns: list[str]) -> list:
     """Declared columns of a dataset from extracted rows: the attribute when the row's block
     declared the name, null otherwise."""
     return [
-        F.when(F.array_contains(F.col("columns"), c), F.col("row").getField("_" + c)).alias(c) for c in columns
+        F.when(F.array_contains(F.col("columns"), c), F.col("row").getField(ATTRIBUTE + c)).alias(c) for c in columns
     ]
 
 

@@ -33,6 +33,7 @@ from bronzelake.functions.urls import is_ok_status
 from bronzelake.sources.feed import spread_documents
 
 CORRUPT = "_corrupt_record"
+ATTRIBUTE = "@"
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -40,7 +41,8 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     # Row text must never fill a column that happens to be named VALUE.
     "valueTag": "#text",
-    "attributePrefix": "_",
+    # No element name can start with this character, so child elements never pass for attributes.
+    "attributePrefix": ATTRIBUTE,
 }
 # A dataset id must be usable as a directory name.
 DATASET_ID = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\z"
@@ -48,6 +50,15 @@ DATASET_ID = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\z"
 RESERVED_COLUMN = "load_date"
 # The charset named by the XML declaration at the start of a body.
 _DECLARED_CHARSET = r"""^(?:\x{00EF}\x{00BB}\x{00BF})?\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
+# Further charsets that XML declarations name, one byte to a character.
+_SINGLE_BYTE_CHARSETS = (
+    "koi8-r", "koi8-u", "ibm866", "windows-1250", "windows-1252", "windows-1254",
+    "iso-8859-2", "iso-8859-5", "iso-8859-9", "iso-8859-15",
+)
+# After the last closing tag: anything that is not white space, a comment or an instruction.
+_TRAILING_CONTENT = r"(?s)^[^>]*>(?:\s|<!--.*?-->|<\?.*?\?>)*+\S"
+# The name of the root element, after declarations and comments.
+_ROOT_NAME = r"(?s)^(?:\s|\x{FEFF}|<\?.*?\?>|<!--.*?-->|<![A-Z][^>\[]*(?:\[.*?\])?[^>]*>)*+<([^\s/>!?]+)"
 # Placeholder row field when only the number of rows matters. No attribute can carry this name.
 _COUNT_ONLY = "#row"
 
@@ -56,19 +67,19 @@ REASONS = ("status", "empty", "malformed", "dataset_id", "column_name", "reserve
 
 
 def row_struct(names: Iterable[str]) -> T.StructType:
-    fields = [T.StructField("_" + n, T.StringType()) for n in dict.fromkeys(names)]
+    fields = [T.StructField(ATTRIBUTE + n, T.StringType()) for n in dict.fromkeys(names)]
     if not fields:
         fields = [T.StructField(_COUNT_ONLY, T.StringType())]
     return T.StructType(fields)
 
 
 def envelope_schema(row_names: Iterable[str] = ()) -> T.StructType:
-    column = T.StructType([T.StructField("_name", T.StringType())])
+    column = T.StructType([T.StructField(ATTRIBUTE + "name", T.StringType())])
     columns = T.StructType([T.StructField("column", T.ArrayType(column))])
     metadata = T.StructType([T.StructField("columns", T.ArrayType(columns))])
     rows = T.StructType([T.StructField("row", T.ArrayType(row_struct(row_names)))])
     block = T.StructType([
-        T.StructField("_id", T.StringType()),
+        T.StructField(ATTRIBUTE + "id", T.StringType()),
         T.StructField("metadata", T.ArrayType(metadata)),
         T.StructField("rows", T.ArrayType(rows)),
     ])
@@ -84,7 +95,9 @@ def envelope_schema(row_names: Iterable[str] = ()) -> T.StructType:
 
 def declared_charset(body: Column) -> Column:
     """Lower-cased encoding of the XML declaration; utf-8 without one; null for a null body."""
-    head = F.decode(F.substring(body, 1, 512), "ISO-8859-1")
+    start = F.decode(F.substring(body, 1, 512), "ISO-8859-1")
+    unfinished = start.contains("<?xml") & ~start.contains("?>")
+    head = F.when(unfinished, F.substring_index(F.decode(body, "ISO-8859-1"), "?>", 1)).otherwise(start)
     found = F.lower(F.regexp_extract(head, _DECLARED_CHARSET, 1))
     return F.when(body.isNull(), F.lit(None).cast("string")).when(found == "", "utf-8").otherwise(found)
 
@@ -92,23 +105,27 @@ def declared_charset(body: Column) -> Column:
 def decode_body(body: Column, charset: Column) -> tuple[Column, Column]:
     """(text, ok): the body decoded with its charset, and whether its bytes were valid in it.
 
-    UTF-8 is validated byte for byte; in windows-1251 only byte 0x98 is unassigned. A charset
+    UTF-8 is validated byte for byte; in windows-1251 only byte 0x98 is unassigned. In the other
+    single-byte charsets a byte without a character shows as the replacement character. A charset
     outside the supported set is reported as not decodable.
     """
     as_utf8 = body.cast("string")
     latin1 = F.decode(body, "ISO-8859-1")
+    single_byte = F.coalesce(*[F.when(charset == name, F.decode(body, name)) for name in _SINGLE_BYTE_CHARSETS])
     ok = (
         F.when(body.isNull(), F.lit(True))
         .when(charset.isin("utf-8", "utf8"), F.is_valid_utf8(as_utf8))
         .when(charset.isin("windows-1251", "cp1251"), ~latin1.contains("\u0098"))
         .when(charset.isin("iso-8859-1", "latin1"), F.lit(True))
         .when(charset.isin("us-ascii", "ascii"), ~latin1.rlike(r"[\x{0080}-\x{00FF}]"))
+        .when(charset.isin(*_SINGLE_BYTE_CHARSETS), ~single_byte.contains("\ufffd"))
         .otherwise(F.lit(False))
     )
     text = (
         F.when(~ok | body.isNull(), F.lit(None).cast("string"))
         .when(charset.isin("utf-8", "utf8", "us-ascii", "ascii"), as_utf8)
         .when(charset.isin("windows-1251", "cp1251"), F.decode(body, "windows-1251"))
+        .when(charset.isin(*_SINGLE_BYTE_CHARSETS), single_byte)
         .otherwise(latin1)
     )
     return text, ok
@@ -129,10 +146,22 @@ def parse(text: Column, row_names: Iterable[str] = ()) -> Column:
     return F.from_xml(text, envelope_schema(row_names), XML_OPTIONS)
 
 
+def has_trailing_content(text: Column) -> Column:
+    """Whether text, another element or an open comment follows the end of the document.
+
+    The XML reader stops at the end of the root element and accepts whatever follows. Not found are a
+    second root of the same name and content before a comment that holds a closing tag.
+    """
+    tail = F.substring_index(text, "</", -1)
+    in_comment = tail.contains("-->") & ~tail.contains("<!--")
+    other_element = F.regexp_extract(tail, r"^([^\s>]+)", 1) != F.regexp_extract(text, _ROOT_NAME, 1)
+    return text.contains("</") & ~in_comment & (other_element | tail.rlike(_TRAILING_CONTENT))
+
+
 def block_names(block: Column) -> Column:
     """Declared column names of a block over all metadata/columns wrappers; null when none."""
     columns = F.flatten(F.array_compact(block["metadata"]["columns"]))
-    return F.flatten(F.array_compact(columns["column"]))["_name"]
+    return F.flatten(F.array_compact(columns["column"]))[ATTRIBUTE + "name"]
 
 
 def block_rows(block: Column) -> Column:
@@ -153,7 +182,7 @@ def _block_summary(block: Column, idx: Column) -> Column:
     names = block_names(block)
     return F.struct(
         idx.cast("int").alias("block_idx"),
-        block["_id"].alias("dataset_id"),
+        block[ATTRIBUTE + "id"].alias("dataset_id"),
         F.coalesce(names, F.array().cast("array<string>")).alias("names"),
         F.coalesce(F.size(names), F.lit(0)).alias("n_columns"),
         F.coalesce(F.size(block_rows(block)), F.lit(0)).alias("n_rows"),
@@ -190,7 +219,9 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     # The parse is the output of a generator (a one-element array, exploded), not a projected
     # column: the optimizer inlines projected columns into filters pushed below them, which
     # would parse every document once per reference to a rule that reads the envelope.
-    docs = with_text(spread_documents(responses)).select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
+    docs = with_text(spread_documents(responses))
+    docs = docs.withColumn("decoded_ok", F.col("decoded_ok") & ~F.coalesce(has_trailing_content(F.col("text")), F.lit(False)))
+    docs = docs.select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
     well_formed = (
         F.col("decoded_ok") & F.col("text").isNotNull() & (F.length("text") > 0)
         & F.col("envelope").isNotNull() & F.col("envelope")[CORRUPT].isNull()

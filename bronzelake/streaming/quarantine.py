@@ -1,10 +1,9 @@
 """Validate responses as they land and append rejected ones to a quarantine table, once each.
 
 Validation is the same per-document rule chain as batch lake mode, evaluated inside each
-micro-batch. A doc_id landed twice is identical in every column, so deduplication on
-(doc_id, landed_at) under a watermark on landed_at drops the second copy and lets the state
-expire. The Parquet sink and the checkpoint together make each response appear exactly once,
-also across restarts.
+micro-batch. A response may land again, or land late, at any time: each batch skips the doc_ids that
+the table holds already, so nothing is judged too late to count and no copy is stored twice. The
+same rule makes a batch that is repeated after a failure harmless.
 """
 
 from __future__ import annotations
@@ -12,26 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bronzelake.operators.lake import exists
 from bronzelake.sources.envelope import parse_documents
-from bronzelake.streaming import event_time
+from bronzelake.sources.feed import one_per_doc
 
-# Copies of a response land together; this bounds how long their dedup state is kept.
-COPY_WINDOW = "1 hour"
+_COLUMNS = ("doc_id", "url", "status", "reason", "fetched_at", "landed_at")
 
 
-def rejected_responses(stream: DataFrame) -> DataFrame:
-    timed = stream.withColumn("_landed", event_time(F.col("landed_at")))
-    unique = timed.withWatermark("_landed", COPY_WINDOW).dropDuplicates(["doc_id", "_landed"])
-    judged = parse_documents(unique.select("doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "body"))
-    return judged.where(F.col("reason").isNotNull()).select(
-        "doc_id", "url", "status", "reason", "fetched_at", "landed_at"
-    )
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The responses that break a rule, once per doc_id, with the first rule they break."""
+    judged = parse_documents(responses.select("doc_id", "url", "status", "fetched_at", "landed_at", "body"))
+    return one_per_doc(judged.where(F.col("reason").isNotNull()).select(*_COLUMNS))
 
 
 def run_quarantine(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    query = (
-        rejected_responses(stream).writeStream.format("parquet").outputMode("append")
-        .option("path", table_path).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    """Judge all responses that ``stream`` has available and append new rejected ones to the table."""
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        rejected = rejected_responses(batch)
+        if exists(batch.sparkSession, table_path):
+            known = batch.sparkSession.read.schema(rejected.schema).parquet(table_path).select("doc_id")
+            rejected = rejected.join(known, "doc_id", "left_anti")
+        rejected.write.mode("append").parquet(table_path)
+
+    query = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start()
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bronzelake.plans.lake import LakeLayout, build_catalog, load_documents, CatalogError
 from bronzelake.sources.datasets import document_index, extract_rows, one_response_per_doc, project_columns, unified_columns, winning_blocks
-from bronzelake.sources.envelope import with_text
+from bronzelake.sources.envelope import parse_documents, with_text
 
 VENUES = """<?xml version="1.0" encoding="UTF-8"?>
 <document>
@@ -159,3 +159,30 @@ def test_windows_1251_body_decodes_like_utf8(spark):
 def test_catalog_fails_on_malformed_document(spark):
     with pytest.raises(CatalogError):
         build_catalog(spark, responses(spark, [("d", 404, "<html><body>")]), register=False)
+
+
+ROWS = '<data id="t"><metadata><columns><column name="a"/></columns></metadata><rows><row a="{}"/></rows></data>'
+
+
+def test_content_after_the_root_is_malformed(spark):
+    good, bad = ("", " \n", "<!-- bye -->", "<?note x?>\n", "<!-- </r> -->"), ("junk", "<r/>", "<!-- open", " <x>y</x>")
+    root = f"<r>{ROWS.format(1)}</r>"
+    docs = [(f"g{i}", 200, root + tail) for i, tail in enumerate(good)] + [(f"b{i}", 200, root + tail) for i, tail in enumerate(bad)]
+    got = {r.doc_id: r.reason for r in parse_documents(responses(spark, docs)).select("doc_id", "reason").collect()}
+    assert got == {f"g{i}": None for i in range(len(good))} | {f"b{i}": "malformed" for i in range(len(bad))}
+
+
+def test_declared_charsets_and_long_declarations(spark):
+    texts = {"koi8-r": "Рынок", "iso-8859-15": "10 €", "windows-1252": "“é”", "windows-1251": "Рынок"}
+    docs = [
+        (name, 200, f"<?xml version='1.0'{' ' * pad} encoding='{name}'?><r>{ROWS.format(text)}</r>".encode(name))
+        for pad, (name, text) in zip((0, 3, 0, 900), texts.items(), strict=True)
+    ]
+    for name, text in texts.items():
+        assert table(spark, [d for d in docs if d[0] == name], "t")[1] == [(text,)]
+
+
+def test_child_elements_never_fill_a_column(spark):
+    body = "<r>" + ROWS.format(1).replace('<row a="1"/>', "<row><_a>child</_a><a>child</a></row><row a='own'/>") + "</r>"
+    assert ("own",) in (rows := table(spark, [("d", 200, body)], "t")[1])
+    assert not any("child" in row for row in rows)
