@@ -14,6 +14,7 @@ Archives are written and read by Spark's own text and binary file sources, on an
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -28,8 +29,9 @@ from bronzelake.session import checkpoint_root
 
 SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024  # what a task hands over at once
 _CRLF = "\r\n"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _RECORD = (
     "record_id string, type string, uri string, page_id long, declared_digest string, payload binary, "
     "payload_digest string, status string"
@@ -44,24 +46,53 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*groups), digits, letters)
 
 
-def _pieces(data: Column, size: int) -> Column:
-    """``data`` cut into pieces of ``size`` bytes; one empty piece if there is none."""
-
-    def cut(whole: Column) -> Column:
-        last = F.floor(F.greatest(F.octet_length(whole) - 1, F.lit(0)) / size).cast("int")
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(whole, i * size + 1, F.lit(size)))
+def encode_chunked(payload: bytes) -> bytes:
+    """The payload in HTTP's chunked transfer framing."""
+    out = []
+    for at in range(0, len(payload), CHUNK_BYTES):
+        chunk = payload[at : at + CHUNK_BYTES]
+        out += (b"%x\r\n" % len(chunk), chunk, b"\r\n")
+    return b"".join([*out, b"0\r\n\r\n"])
 
-    # As the variable of an outer function the data is computed once, not once for each piece.
-    return F.transform(F.array(data), cut)[0]
 
+def _written(
+    kind: str, page_id: int | None, url: str | None, digest: str, payload: bytes | None, date: str
+) -> Iterator[bytes]:
+    """One record as the segments that a file holds, without the line breaks between them.
 
-def _chunked(payload: Column) -> Column:
-    """The payload in HTTP's chunked transfer framing."""
-    size = lambda chunk: F.lower(F.hex(F.octet_length(chunk))).cast("binary")
-    line = F.lit(_CRLF).cast("binary")
-    chunks = F.filter(_pieces(payload, CHUNK_BYTES), lambda c: F.octet_length(c) > 0)
-    framed = F.transform(chunks, lambda c: F.concat(size(c), line, c, line).cast("string"))
-    return F.concat(F.array_join(framed, "").cast("binary"), F.lit("0\r\n\r\n").cast("binary"))
+    Fields without a value are left out; a revisit has no payload (None).
+    """
+    record = f"<urn:uuid:{uuid.uuid4()}>"
+    message = _HTTP_HEADER + (b"" if payload is None else encode_chunked(payload))
+    starts = range(0, len(message), SEGMENT_BYTES)
+    for number, at in enumerate(starts, start=1):
+        block = message[at : at + SEGMENT_BYTES]
+        fields = {"WARC-Date": date, "WARC-Target-URI": url, "Content-Length": len(block)}
+        if number == 1:
+            fields |= {"WARC-Type": kind, "WARC-Record-ID": record, "Page-ID": page_id, "WARC-Payload-Digest": f"sha1:{digest}"}
+        else:
+            own = f"<urn:uuid:{uuid.uuid4()}>"
+            fields |= {"WARC-Type": "continuation", "WARC-Record-ID": own, "WARC-Segment-Origin-ID": record}
+        if len(starts) > 1:
+            fields["WARC-Segment-Number"] = number
+            fields["WARC-Segment-Total-Length"] = len(message) if number == len(starts) else None
+        lines = [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]
+        yield "".join(["WARC/1.1\r\n", *lines, "\r\n"]).encode("utf-8", "replace") + block
+
+
+def _archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of all records in ``batches(type, page_id, url, digest, payload)``, a few MB at a time."""
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    for batch in batches:
+        out, size = [], 0
+        for row in zip(*batch.columns, strict=True):
+            for segment in _written(*(value.as_py() for value in row), date):
+                out.append(segment)
+                size += len(segment)
+                if size > _BATCH_BYTES:
+                    yield pa.record_batch({"value": pa.array(out, pa.binary())})
+                    out, size = [], 0
+        yield pa.record_batch({"value": pa.array(out, pa.binary())})
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -77,36 +108,15 @@ def write_archives(pages: DataFrame, path: str) -> None:
     repeated = stored(copies.where("n > 1 and original is not null").drop("n"), "repeated-payloads")
     first = F.col("original").isNull() | F.col("page_id").eqNullSafe(F.col("original"))
     records = pages.join(repeated, "digest", "left").select(
-        F.expr("uuid()").alias("record_id"),
         F.when(first, "response").otherwise("revisit").alias("type"),
         "page_id",
         F.regexp_replace("url", "[\\x00-\\x20]", "").alias("url"),
         "digest",
-        F.concat(F.lit(_HTTP_HEADER).cast("binary"), F.when(first, _chunked(F.col("payload"))).otherwise(F.lit(b""))).alias("message"),
-    )
-    segments = records.select("*", F.octet_length("message").alias("total"), F.posexplode(_pieces(F.col("message"), SEGMENT_BYTES)).alias("k", "block"))
-    field = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(_CRLF)), F.lit(""))
-    opening = F.col("k") == 0
-    many = F.col("total") > SEGMENT_BYTES
-    last = (F.col("k") + 1) * SEGMENT_BYTES >= F.col("total")
-    own_id = F.when(opening, F.col("record_id")).otherwise(F.expr("uuid()"))
-    header = F.concat(
-        F.lit("WARC/1.1\r\n"),
-        field("WARC-Type", F.when(opening, F.col("type")).otherwise("continuation")),
-        field("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), own_id, F.lit(">"))),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        field("WARC-Target-URI", F.col("url")),
-        field("Page-ID", F.when(opening, F.col("page_id").cast("string"))),
-        field("WARC-Payload-Digest", F.when(opening, F.concat(F.lit("sha1:"), "digest"))),
-        field("WARC-Segment-Number", F.when(many, (F.col("k") + 1).cast("string"))),
-        field("WARC-Segment-Origin-ID", F.when(~opening, F.concat(F.lit("<urn:uuid:"), "record_id", F.lit(">")))),
-        field("WARC-Segment-Total-Length", F.when(many & last, F.col("total").cast("string"))),
-        field("Content-Length", F.octet_length("block").cast("string")),
-        F.lit(_CRLF),
+        F.when(first, F.col("payload")).alias("payload"),
     )
     # A record ends with two line breaks, which the text writer puts after each row.
-    whole = F.concat(header.cast("binary"), "block").cast("string").alias("value")
-    segments.select(whole).write.option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
+    segments = records.mapInArrow(_archived, "value binary").select(F.col("value").cast("string"))
+    segments.write.option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
 
 
 def _unzipped(content: bytes) -> bytes:
@@ -143,7 +153,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = fields.get("warc-record-id") or str(uuid.uuid4())
                 rows.append((fields.get("warc-segment-origin-id", own), int(fields.get("warc-segment-number", 1)), list(fields.items()), block))
                 size += len(block)
-                if size > 1 << 23:
+                if size > _BATCH_BYTES:
                     yield _batch(rows, _SEGMENT)
                     rows, size = [], 0
             yield _batch(rows, _SEGMENT)
@@ -226,7 +236,7 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks.append(block.as_py())
             fields = found if number == 1 else fields
             total = found.get("warc-segment-total-length", total)
-            if size > 1 << 23:
+            if size > _BATCH_BYTES:
                 yield _batch(rows, _RECORD_ARROW)
                 rows, size = [], 0
     if current is not None:
