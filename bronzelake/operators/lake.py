@@ -1,44 +1,82 @@
-"""The bronze lake on any Hadoop file system: layout, partition replacement and retention.
+"""A lake of daily snapshots on any Hadoop file system, in which every load adds files and removes none.
 
-Layout: ``<root>/bronze/<source>/<domain>/<dataset_id>/load_date=YYYY-MM-DD/part-*.parquet``.
-Loads replace whole ``load_date`` partitions with Spark's dynamic partition overwrite, so a rerun
-of a day replaces that day and leaves every other day as it was. File-system calls (listing,
-existence, deletion of expired partitions) go through the Hadoop ``FileSystem`` of the path, so
-``file://``, ``hdfs://`` and ``s3a://`` roots behave the same.
+Layout: ``<dataset>/_load_id=<load>/load_date=YYYY-MM-DD/part-*.parquet``. Each load writes to folders of
+its own, so loads can run side by side. A manifest beside the data lists the committed loads. Readers
+take the files of current loads only, so
+
+- a load becomes visible when its manifest row is written, and a stopped one stays invisible,
+- loading a date again replaces that date for readers, though the older files stay where they are,
+- retention retires a date with a manifest row that holds nothing.
+
+A load with a ``slot`` adds to its date instead of replacing it, and replaces only an earlier load of the
+same slot: that is how a stream repeats a batch after a failure. ``retired_folders`` lists what no reader
+needs any more, for the owner of the storage to delete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
+import time
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-# Rows per output file a load aims for; small datasets are coalesced to fewer files.
-ROWS_PER_FILE = 1_000_000
 PARTITION_COLUMN = "load_date"
+LOAD_COLUMN = "_load_id"
+MANIFEST_SCHEMA = (
+    "dataset_id string, load_date date, n_rows bigint, n_docs bigint, last_doc_id string, content bigint, "
+    "load_id string, slot bigint, committed_at bigint"
+)
 
 
 def dataset_path(root: str, source: str, domain: str, dataset_id: str) -> str:
     return f"{root.rstrip('/')}/bronze/{source}/{domain}/{dataset_id}"
 
 
-def partition_path(path: str, load_date: dt.date | str) -> str:
-    return f"{path.rstrip('/')}/{PARTITION_COLUMN}={load_date}"
+def append_load(df: DataFrame, path: str, load_id: str) -> None:
+    """Add the rows of ``df`` as one load. Files per date follow from the size of the date, not from
+    the number of tasks; a large date is written by several tasks."""
+    spread = df.hint("rebalance", F.col(PARTITION_COLUMN))
+    spread.write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/{LOAD_COLUMN}={load_id}")
+
+
+def commit(spark: SparkSession, manifest: str, load_id: str, slot: int | None, rows: Iterable[tuple]) -> None:
+    """Make a load visible: ``rows`` holds (dataset, date, rows, documents, last document, content)."""
+    now = time.time_ns()
+    listed = [(*row, load_id, slot, now) for row in rows]
+    if listed:
+        spark.createDataFrame(listed, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{manifest}/{uuid.uuid4().hex}")
+
 
+def committed_loads(spark: SparkSession, manifest: str) -> DataFrame:
+    """Every manifest row ever written; none if nothing was loaded yet."""
+    if not exists(spark, manifest):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(manifest)
 
-def replace_partitions(df: DataFrame, path: str, n_rows: int | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by load_date, replacing only the dates it holds."""
-    if n_rows is not None:
-        wanted = max(1, math.ceil(n_rows / ROWS_PER_FILE))
-        if wanted < df.rdd.getNumPartitions():
-            df = df.coalesce(wanted)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+
+def current_loads(spark: SparkSession, manifest: str) -> DataFrame:
+    """The manifest rows that readers follow. A date that was retired or emptied has none."""
+    date = Window.partitionBy("dataset_id", "load_date")
+    replaced = F.max(F.when(F.col("slot").isNull(), F.col("committed_at"))).over(date)
+    newest = F.max("committed_at").over(Window.partitionBy("dataset_id", "load_date", "slot"))
+    marked = committed_loads(spark, manifest).withColumn("_replaced", F.coalesce(replaced, F.lit(0))).withColumn("_newest", newest)
+    current = marked.where("committed_at >= _replaced and committed_at = _newest and n_rows > 0")
+    return current.drop("_replaced", "_newest")
+
+
+def read_loads(spark: SparkSession, path: str, loads: DataFrame, schema: str | None = None) -> DataFrame:
+    """The rows that ``loads(load_date, load_id)`` stored under ``path``, columns merged by name unless
+    a schema is given."""
+    reader = spark.read.option("mergeSchema", "true")
+    if schema:
+        reader = reader.schema(f"{schema}, {LOAD_COLUMN} string")
+    rows = reader.parquet(path)
+    wanted = loads.select("load_date", F.col("load_id").alias(LOAD_COLUMN))
+    columns = [c for c in rows.columns if c != LOAD_COLUMN]
+    return rows.join(wanted, [PARTITION_COLUMN, LOAD_COLUMN], "left_semi").select(*[F.col(f"`{c}`") for c in columns])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,48 +90,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_partitions(spark: SparkSession, path: str) -> list[dt.date]:
-    """Load dates present as ``load_date=`` directories under a dataset path."""
-    return list_partitions_named(spark, path, PARTITION_COLUMN)
-
-
 def list_partitions_named(spark: SparkSession, path: str, column: str) -> list[dt.date]:
     """Dates present as ``<column>=YYYY-MM-DD`` directories under a path, ascending."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    out = []
-    prefix = column + "="
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            try:
-                out.append(dt.date.fromisoformat(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(out)
-
-
-def list_datasets(spark: SparkSession, path: str) -> list[str]:
-    """Dataset directories directly under a folder (hidden and underscore names skipped)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(
-        s.getPath().getName() for s in fs.listStatus(hpath)
-        if s.isDirectory() and not s.getPath().getName().startswith((".", "_"))
-    )
-
-
-def drop_partition(spark: SparkSession, path: str, load_date: dt.date) -> bool:
-    """Delete one load_date partition of a dataset this job manages."""
-    fs, hpath = _fs(spark, partition_path(path, load_date))
-    return bool(fs.delete(hpath, True))
-
-
-def count_partition(spark: SparkSession, path: str, load_date: dt.date) -> int | None:
-    """Rows stored in one partition (from Parquet footers), None when it does not exist."""
-    p = partition_path(path, load_date)
-    if not exists(spark, p):
-        return None
-    return spark.read.parquet(p).count()
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(dt.date.fromisoformat(n.removeprefix(f"{column}=")) for n in names if n.startswith(f"{column}="))

@@ -181,9 +181,7 @@ def upsert_boards(spark: SparkSession, boards: DataFrame, root: str) -> DataFram
     if merged is not None:
         newest = merged.select("applied_through").first()
         if newest is not None:
-            merged.write.mode("overwrite").partitionBy("applied_through").option(
-                "partitionOverwriteMode", "dynamic"
-            ).parquet(root)
+            merged.write.mode("append").partitionBy("applied_through").parquet(root)
             applied = newest["applied_through"]
     if applied is None:
         return spark.createDataFrame([], STATE_SCHEMA)

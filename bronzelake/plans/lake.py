@@ -2,16 +2,15 @@
 
 Lake mode turns landed responses into date-partitioned, all-string bronze datasets:
 
-1. Index every response of the load window (one parse, small output) and persist it.
+1. Index every response of the load (one parse, small output) and store the index.
 2. Quarantine rejected documents with their reason. Every document is validated before the first
    dataset write, so a bad block never leaves a half-written load behind it.
 3. From the accepted documents' kept blocks (last block with rows per id), plan each
    (dataset, load date): its columns in first-appearance order, rows and documents. Only this
    plan, one row per dataset and date, reaches the driver.
-4. Parse the accepted documents again with one field per planned column, explode their rows
-   once, and write each dataset with dynamic partition overwrite, so only the planned dates of
-   that dataset are replaced.
-5. Store the manifest (dataset, load date, rows, documents) next to the data and return it.
+4. Parse the accepted documents again with one field per planned column, store their rows once, and
+   write the datasets side by side. Each becomes visible with its manifest rows as soon as it is
+   written, so a stopped load can be resumed where it ended.
 
 Catalog mode exposes every dataset of a set of responses as a temp view without writing.
 """
@@ -19,8 +18,9 @@ Catalog mode exposes every dataset of a set of responses as a temp view without
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from bronzelake.functions.urls import INDEX_URL
 from bronzelake.operators import lake
+from bronzelake.operators.durable import stored
 from bronzelake.session import configure, work_root
 from bronzelake.sources.datasets import (
     CATALOG,
@@ -46,11 +47,13 @@ from bronzelake.sources.feed import read_feed
 # Default address of the feed inside the lake: bronze/<source>/<domain>/<dataset>.
 DEFAULT_SOURCE = "exchange"
 DEFAULT_DOMAIN = "refdata"
-# Documents selected by a load (one per day for daily snapshots) are broadcast as a filter
-# only up to this many ids; beyond it the filter is a shuffled semi-join.
-MAX_BROADCAST_DOC_IDS = 200_000
-
-MANIFEST_SCHEMA = "dataset_id string, load_date date, n_rows bigint, n_docs bigint, last_doc_id string"
+# Rejected documents are a dataset of their own; no id in the feed may start with an underscore.
+QUARANTINE = "_quarantine"
+QUARANTINE_SCHEMA = (
+    "doc_id string, run_id bigint, url string, status int, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
+    "reason string, load_date date"
+)
+DATASETS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,6 @@ class LakeLayout:
     def manifest(self) -> str:
         return f"{self.root.rstrip('/')}/_manifest/{self.source}/{self.domain}"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root.rstrip('/')}/_quarantine/{self.source}/{self.domain}"
-
 
 @dataclass(frozen=True)
 class DatasetLoad:
@@ -78,7 +77,12 @@ class DatasetLoad:
     columns: tuple[str, ...]
     n_rows: int
     n_docs: int
-    last_doc_id: str
+    last_doc_id: str | None
+    content: int | None
+
+    @property
+    def manifest_row(self) -> tuple:
+        return self.dataset_id, self.load_date, self.n_rows, self.n_docs, self.last_doc_id, self.content
 
 
 def fetched_between(responses: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -93,33 +97,29 @@ def _as_date(d: str | dt.date) -> dt.date:
 
 
 def plan_loads(winners: DataFrame) -> list[DatasetLoad]:
-    """One entry per (dataset, load date): columns in first-appearance order, rows, documents."""
+    """One entry per (dataset, load date): columns in first-appearance order, rows, documents and a
+    digest of the blocks they come from."""
     cols = unified_columns(winners, "load_date").groupBy("load_date", "dataset_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "column_name"))), lambda s: s["column_name"]).alias(
             "columns"
         )
     )
     counts = winners.groupBy("load_date", "dataset_id").agg(
-        F.sum("n_rows").cast("long").alias("n_rows"), F.count_distinct("doc_id").alias("n_docs"),
-        F.max("doc_id").alias("last_doc_id"),
+        F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_docs"),
+        F.max("doc_id").alias("last_doc_id"), F.bit_xor(F.xxhash64("doc_id", "body_hash", "block_idx")).alias("content"),
     )
     rows = counts.join(cols, ["load_date", "dataset_id"], "left").collect()
     return sorted(
         (
-            DatasetLoad(r["dataset_id"], r["load_date"], tuple(r["columns"] or ()), r["n_rows"], r["n_docs"], r["last_doc_id"])
+            DatasetLoad(
+                r["dataset_id"], r["load_date"], tuple(r["columns"] or ()), r["n_rows"], r["n_docs"], r["last_doc_id"], r["content"]
+            )
             for r in rows
         ),
         key=lambda p: (p.dataset_id, p.load_date),
     )
 
 
-def _stored_manifest(spark: SparkSession, layout: LakeLayout) -> dict[tuple[str, dt.date], tuple[int, int]]:
-    if not lake.exists(spark, layout.manifest):
-        return {}
-    rows = spark.read.parquet(layout.manifest).collect()
-    return {(r["dataset_id"], r["load_date"]): (r["n_rows"], r["n_docs"]) for r in rows}
-
-
 def load_documents(
     spark: SparkSession,
     responses: DataFrame,
@@ -127,117 +127,106 @@ def load_documents(
     select: Callable[[DataFrame], DataFrame] | None = None,
     resume: bool = False,
     datasets: Iterable[str] | None = None,
+    slot: int | None = None,
 ) -> DataFrame:
     """Ingest responses into the lake, one load date per fetch day; return the manifest rows.
 
     ``select`` narrows the accepted documents (for instance to one document per day), and
-    ``datasets`` reloads only the named datasets.
-    With ``resume``, a (dataset, date) whose stored manifest row and stored partition both
-    match the plan is kept; every other planned partition is rewritten whole.
+    ``datasets`` reloads only the named datasets. With ``resume``, datasets and dates that are
+    committed with the same content are kept. A load replaces the dates it holds; with ``slot`` it
+    adds to them and replaces only an earlier load of that slot.
     """
     configure(spark)
-    index = document_index(responses).withColumn("load_date", F.to_date("fetched_at"))
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = index.where(F.col("reason").isNotNull()).select(
-            "doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "reason", "load_date"
-        )
-        lake.replace_partitions(rejected, layout.quarantine)
-        accepted = index.where(F.col("reason").isNull())
-        if select is not None:
-            accepted = select(accepted)
-        winners = winning_blocks(accepted, LAKE).withColumn("load_date", F.to_date("fetched_at"))
-        plan = plan_loads(winners)
-        if datasets is not None:
-            keep = set(datasets)
-            plan = [p for p in plan if p.dataset_id in keep]
-        if plan:
-            _write_datasets(spark, responses, accepted if select is not None else None, plan, layout, resume)
-        manifest = spark.createDataFrame(
-            [(p.dataset_id, p.load_date, p.n_rows, p.n_docs, p.last_doc_id) for p in plan], MANIFEST_SCHEMA
-        )
-        if plan:
-            lake.replace_partitions(manifest, layout.manifest)
+    load_id = f"load-{uuid.uuid4().hex}"
+    index = stored(document_index(responses).withColumn("load_date", F.to_date("fetched_at")), "index")
+    _quarantine(spark, index, layout, load_id, slot)
+    accepted = index.where(F.col("reason").isNull())
+    if select is not None:
+        accepted = select(accepted)
+    plan = plan_loads(winning_blocks(accepted, LAKE, "load_date", "body_hash"))
+    if datasets is not None:
+        keep = set(datasets)
+        plan = [p for p in plan if p.dataset_id in keep]
+    todo = plan
+    if resume and plan:
         dates = sorted({p.load_date for p in plan})
-    finally:
-        index.unpersist()
-    if not dates:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.parquet(layout.manifest).where(F.col("load_date").isin(dates))
+        current = lake.current_loads(spark, layout.manifest).where(F.col("load_date").isin(dates))
+        done = {(r["dataset_id"], r["load_date"], r["content"]) for r in current.collect()}
+        todo = [p for p in plan if (p.dataset_id, p.load_date, p.content) not in done]
+    if todo:
+        docs = responses
+        if select is not None:
+            docs = docs.join(accepted.select("doc_id").distinct(), "doc_id", "left_semi")
+        _write_datasets(spark, docs, todo, layout, load_id, slot)
+    return spark.createDataFrame(
+        [p.manifest_row[:5] for p in plan], "dataset_id string, load_date date, n_rows bigint, n_docs bigint, last_doc_id string"
+    )
+
+
+def _quarantine(spark: SparkSession, index: DataFrame, layout: LakeLayout, load_id: str, slot: int | None) -> None:
+    """Store the rejected documents. A date without any is listed too, which retires its earlier ones."""
+    rejected = index.where(F.col("reason").isNotNull()).select(
+        "doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "reason", "load_date"
+    )
+    lake.append_load(rejected, layout.dataset(QUARANTINE), load_id)
+    counts = index.groupBy("load_date").agg(F.count_if(F.col("reason").isNotNull()).alias("n")).collect()
+    lake.commit(
+        spark, layout.manifest, load_id, slot, [(QUARANTINE, r["load_date"], r["n"], r["n"], None, None) for r in counts]
+    )
 
 
 def _write_datasets(
-    spark: SparkSession,
-    responses: DataFrame,
-    selected: DataFrame | None,
-    plan: list[DatasetLoad],
-    layout: LakeLayout,
-    resume: bool,
+    spark: SparkSession, docs: DataFrame, plan: list[DatasetLoad], layout: LakeLayout, load_id: str, slot: int | None
 ) -> None:
-    todo = plan
-    if resume:
-        stored = _stored_manifest(spark, layout)
-        todo = []
-        for p in plan:
-            committed = stored.get((p.dataset_id, p.load_date)) == (p.n_rows, p.n_docs)
-            if committed and lake.count_partition(spark, layout.dataset(p.dataset_id), p.load_date) == p.n_rows:
-                continue
-            todo.append(p)
-        if not todo:
-            return
-    docs = responses
-    if selected is not None:
-        ids = selected.select("doc_id").distinct()
-        n_ids = ids.count()
-        ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_DOC_IDS else ids
-        docs = responses.join(ids, "doc_id", "left_semi")
-    names = list(dict.fromkeys(c for p in todo for c in p.columns))
-    wanted = sorted({p.dataset_id for p in todo})
-    rows = extract_rows(one_response_per_doc(docs), names, LAKE, True, wanted).withColumn(
-        "load_date", F.to_date("fetched_at")
-    )
-    # Sorted within each task (no shuffle) so that each dataset's rows sit in their own cached
-    # batches, which the per-dataset filters below skip by their min/max statistics; the files
-    # also come out in document order.
-    rows = rows.sortWithinPartitions("dataset_id", "load_date", "doc_id", "block_idx", "row_idx")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Fill the cache with every task in parallel. Otherwise the first write, coalesced to
-        # its few output files, would parse all documents inside those few tasks.
-        rows.count()
-        groups: dict[tuple[str, tuple[str, ...]], list[DatasetLoad]] = defaultdict(list)
-        for p in todo:
-            groups[(p.dataset_id, p.columns)].append(p)
-        for (dataset_id, columns), loads in sorted(groups.items()):
-            dates = [p.load_date for p in loads]
-            part = rows.where((F.col("dataset_id") == dataset_id) & F.col("load_date").isin(dates))
-            out = part.select(*[c.cast(T.StringType()) for c in project_columns(part, list(columns))], "load_date")
-            lake.replace_partitions(out, layout.dataset(dataset_id), sum(p.n_rows for p in loads))
-    finally:
-        rows.unpersist()
-
-
-def _layout(spark: SparkSession, job: str, base: str) -> LakeLayout:
-    return LakeLayout(work_root(spark, job, base))
-
-
-def ingest_bronze(spark: SparkSession, base: str, load_date: str = "2026-11-16") -> DataFrame:
+    loads: dict[str, list[DatasetLoad]] = {}
+    for p in plan:
+        loads.setdefault(p.dataset_id, []).append(p)
+    names = list(dict.fromkeys(c for p in plan for c in p.columns))
+    rows = extract_rows(one_response_per_doc(docs), names, LAKE, True, sorted(loads))
+    # In this order each dataset's rows lie together, and reading one skips the others.
+    rows = stored(rows.withColumn("load_date", F.to_date("fetched_at")).sortWithinPartitions("dataset_id"), "rows")
+
+    def write(dataset_id: str) -> None:
+        own = loads[dataset_id]
+        columns = list(dict.fromkeys(c for p in own for c in p.columns))
+        part = rows.where((F.col("dataset_id") == dataset_id) & F.col("load_date").isin([p.load_date for p in own]))
+        values = [c.cast(T.StringType()) for c in project_columns(part, columns)]
+        lake.append_load(part.select(*values, "load_date"), layout.dataset(dataset_id), load_id)
+        lake.commit(spark, layout.manifest, load_id, slot, [p.manifest_row for p in own])
+
+    with ThreadPoolExecutor(DATASETS_AT_ONCE) as pool:
+        list(pool.map(write, sorted(loads)))
+
+
+def read_dataset(spark: SparkSession, layout: LakeLayout, dataset_id: str) -> DataFrame:
+    """The current rows of a dataset (or of QUARANTINE) on all load dates."""
+    loads = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") == dataset_id)
+    schema = QUARANTINE_SCHEMA if dataset_id == QUARANTINE else None
+    return lake.read_loads(spark, layout.dataset(dataset_id), loads, schema)
+
+
+def default_layout(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN) -> LakeLayout:
+    """The lake that all jobs over one input folder share unless they are given another."""
+    return LakeLayout(work_root(spark, "feed_lake", base), domain=domain)
+
+
+def ingest_bronze(
+    spark: SparkSession, base: str, load_date: str = "2026-11-16", layout: LakeLayout | None = None
+) -> DataFrame:
     """Lake mode for one day: the responses fetched that day become bronze partitions."""
-    configure(spark)
-    d = _as_date(load_date)
-    feed = fetched_between(read_feed(spark, base), d, d)
-    manifest = load_documents(spark, feed, _layout(spark, "ingest_bronze", base))
-    return manifest.select("dataset_id", "load_date", "n_rows", "n_docs")
+    return backfill_bronze(spark, base, load_date, load_date, layout)
 
 
-def backfill_bronze(spark: SparkSession, base: str, start: str = "2026-10-01", end: str = "2026-10-07") -> DataFrame:
+def backfill_bronze(
+    spark: SparkSession, base: str, start: str = "2026-10-01", end: str = "2026-10-07", layout: LakeLayout | None = None
+) -> DataFrame:
     """Lake mode over a range of days in one pass; each day replaces only its own partitions."""
     configure(spark)
     lo, hi = _as_date(start), _as_date(end)
     if lo > hi:
         raise ValueError("start must not be after end")
     feed = fetched_between(read_feed(spark, base), lo, hi)
-    manifest = load_documents(spark, feed, _layout(spark, "backfill_bronze", base))
+    manifest = load_documents(spark, feed, layout or default_layout(spark, base))
     return manifest.select("dataset_id", "load_date", "n_rows", "n_docs")
 
 
@@ -257,12 +246,12 @@ def newest_index_per_day(accepted: DataFrame) -> DataFrame:
     return index_docs.join(chosen, ["load_date", "doc_id"], "left_semi")
 
 
-def daily_index_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def daily_index_snapshot(spark: SparkSession, base: str, layout: LakeLayout | None = None) -> DataFrame:
     """One clean snapshot per dictionary and fetch day, from that day's newest valid index
-    document (not the union of all of the day's documents)."""
+    document (not the union of all of the day's documents, so it has a domain of its own)."""
     configure(spark)
     feed = read_feed(spark, base).where(F.col("url") == INDEX_URL)
-    layout = _layout(spark, "daily_index_snapshot", base)
+    layout = layout or default_layout(spark, base, "daily_index")
     manifest = load_documents(spark, feed, layout, select=newest_index_per_day)
     # One document per day, so the manifest's last document is the chosen one.
     return manifest.select("load_date", "dataset_id", F.col("last_doc_id").alias("doc_id"), "n_rows")
@@ -338,22 +327,39 @@ def load_catalog(spark: SparkSession, base: str, run_id: int | None = None) -> D
 # Retention
 # ---------------------------------------------------------------------------------------------
 
-def expire_partitions(spark: SparkSession, datasets_root: str, keep: int) -> DataFrame:
-    """Keep the newest ``keep`` load_date partitions of every dataset under a folder; delete the rest.
+def store_snapshots(spark: SparkSession, rows: DataFrame, layout: LakeLayout, dataset_id: str) -> None:
+    """Take ``rows``, which hold a load_date, into the lake as they are."""
+    load_id = f"load-{uuid.uuid4().hex}"
+    lake.append_load(rows, layout.dataset(dataset_id), load_id)
+    counts = rows.groupBy("load_date").count().collect()
+    lake.commit(spark, layout.manifest, load_id, None, [(dataset_id, r["load_date"], r["count"], 0, None, None) for r in counts])
+
+
+def expire_partitions(spark: SparkSession, layout: LakeLayout, keep: int) -> DataFrame:
+    """Keep the newest ``keep`` load dates of every dataset and retire the rest.
 
-    Partition listing and deletion are metadata operations on the driver; rows are never read.
-    Running it again removes nothing.
+    Readers no longer see a retired date. Its files are left for the owner of the storage to delete
+    (see ``retired_folders``). Running it again retires nothing.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
-    out = []
-    for name in lake.list_datasets(spark, datasets_root):
-        path = f"{datasets_root.rstrip('/')}/{name}"
-        dates = lake.list_partitions(spark, path)
-        kept, expired = dates[-keep:], dates[:-keep]
-        for d in expired:
-            lake.drop_partition(spark, path, d)
-        out.append((name, len(kept), len(expired), kept[0] if kept else None, kept[-1] if kept else None))
+    current = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") != QUARANTINE)
+    dates = current.groupBy("dataset_id").agg(F.array_sort(F.collect_set("load_date")).alias("dates")).collect()
+    out, expired = [], []
+    for name, held in sorted(map(tuple, dates)):
+        kept = held[-keep:]
+        expired += [(name, date, 0, 0, None, None) for date in held[:-keep]]
+        out.append((name, len(kept), len(held) - len(kept), kept[0], kept[-1]))
+    lake.commit(spark, layout.manifest, f"retired-{uuid.uuid4().hex}", None, expired)
     return spark.createDataFrame(
         out, "dictionary string, n_kept bigint, n_removed bigint, oldest_kept date, newest_kept date"
     )
+
+
+def retired_folders(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """(folder) of every committed load and date that readers no longer follow."""
+    loads = lake.committed_loads(spark, layout.manifest).where("n_rows > 0")
+    keys = ["dataset_id", "load_date", "load_id"]
+    old = loads.select(*keys).join(lake.current_loads(spark, layout.manifest).select(*keys), keys, "left_anti")
+    parts = (F.lit(f"{lake.LOAD_COLUMN}="), F.col("load_id"), F.lit("/load_date="), F.col("load_date").cast("string"))
+    return old.select(F.concat(F.lit(layout.dataset("")), "dataset_id", F.lit("/"), *parts).alias("folder"))

@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bronzelake.operators.durable import stored
 from bronzelake.sources.envelope import (
     ATTRIBUTE,
     catalog_winners,
@@ -26,7 +27,7 @@ from bronzelake.sources.envelope import (
     rows_of_block,
     unique_header,
 )
-from bronzelake.sources.feed import one_per_doc, one_response_per_doc_spread
+from bronzelake.sources.feed import one_per_doc
 
 LAKE = "lake"
 CATALOG = "catalog"
@@ -34,10 +35,11 @@ _INDEX_COLUMNS = ("doc_id", "run_id", "url", "status", "fetched_at", "landed_at"
 
 
 def document_index(responses: DataFrame) -> DataFrame:
-    """One row per doc_id: the response's metadata, charset, well_formed, blocks and reason."""
+    """One row per doc_id: the response's metadata, a hash of its body, charset, well_formed, blocks
+    and reason."""
     cols = [c for c in _INDEX_COLUMNS if c in responses.columns]
     parsed = parse_documents(responses.select(*cols))
-    small = parsed.drop("envelope", "body")
+    small = parsed.withColumn("body_hash", F.xxhash64("body")).drop("envelope", "body")
     return one_per_doc(small)
 
 
@@ -45,12 +47,12 @@ def _winners(blocks, mode: str):
     return lake_winners(blocks) if mode == LAKE else catalog_winners(blocks)
 
 
-def winning_blocks(index: DataFrame, mode: str = LAKE) -> DataFrame:
+def winning_blocks(index: DataFrame, mode: str = LAKE, *keep: str) -> DataFrame:
     """The kept block of each (document, dataset id): lake mode keeps the last block with rows,
     catalog mode the last block. Columns: doc_id, fetched_at, block_idx, dataset_id, columns
-    (declared names, a repeated name at its first position only), n_rows."""
-    return index.select("doc_id", "fetched_at", F.explode(_winners(F.col("blocks"), mode)).alias("b")).select(
-        "doc_id", "fetched_at", "b.block_idx", "b.dataset_id",
+    (declared names, a repeated name at its first position only), n_rows and those named in ``keep``."""
+    return index.select("doc_id", "fetched_at", *keep, F.explode(_winners(F.col("blocks"), mode)).alias("b")).select(
+        "doc_id", "fetched_at", *keep, "b.block_idx", "b.dataset_id",
         unique_header(F.col("b.names")).alias("columns"), "b.n_rows",
     )
 
@@ -110,5 +112,15 @@ def project_columns(rows: DataFrame, columns: list[str]) -> list:
 
 
 def one_response_per_doc(responses: DataFrame) -> DataFrame:
-    """Responses reduced to the columns parsing needs, one row per doc_id."""
-    return one_response_per_doc_spread(responses.select(*[c for c in _INDEX_COLUMNS if c in responses.columns]))
+    """Responses reduced to the columns parsing needs, one row per doc_id.
+
+    Few responses land more than once. Those are found by their ids alone, and only their bodies are
+    shuffled to drop the copies; all others stay where they were read.
+    """
+    narrow = responses.select(*[c for c in _INDEX_COLUMNS if c in responses.columns])
+    repeated = stored(
+        narrow.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "landed-again"
+    )
+    once = narrow.join(repeated, narrow["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
+    again = narrow.join(repeated, narrow["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
+    return once.unionByName(one_per_doc(again))

@@ -44,29 +44,14 @@ def one_per_doc(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["doc_id"])
 
 
-def parse_tasks(spark: SparkSession) -> int:
-    """The fewest tasks a per-document parse should be split into: two per core."""
-    return 2 * spark.sparkContext.defaultParallelism
-
-
 def spread_documents(responses: DataFrame) -> DataFrame:
-    """Hash responses by doc_id over at least ``parse_tasks`` partitions before a heavy parse.
+    """Deal responses out to two tasks per core before a heavy parse, if they come from few files.
 
-    Parsing costs CPU per byte, but scans are split by compressed bytes and row groups, so a
-    feed stored in a few large row groups would be parsed by a few tasks. Inputs that already
-    have enough partitions (every large input) pass through without a shuffle. The hash on
-    doc_id also lets a later deduplication on doc_id reuse this partitioning.
+    Parsing costs CPU per byte, but scans are split by row groups, so a feed stored in a few large row
+    groups would be parsed by a few tasks. Feeds of many files have enough tasks and are not shuffled.
+    Only file names are looked at; nothing is computed to find out.
     """
-    if responses.isStreaming:
-        return responses
-    want = parse_tasks(responses.sparkSession)
-    if responses.rdd.getNumPartitions() >= want:
+    want = 2 * responses.sparkSession.sparkContext.defaultParallelism
+    if responses.isStreaming or len(responses.inputFiles()) >= want:
         return responses
-    return responses.repartition(want, "doc_id")
-
-
-def one_response_per_doc_spread(responses: DataFrame) -> DataFrame:
-    """One row per doc_id, in an explicit number of doc_id partitions that adaptive execution
-    keeps: at least ``parse_tasks``, and never fewer than the input had."""
-    want = max(responses.rdd.getNumPartitions(), parse_tasks(responses.sparkSession))
-    return one_per_doc(responses.repartition(want, "doc_id"))
+    return responses.repartition(want)

@@ -1,11 +1,12 @@
-"""Continuous lake mode: every micro-batch of landed responses completes its fetch dates.
-
-A response belongs to the load date of its fetched_at however late it lands. Each micro-batch
-is first appended to a staging table (partitions ``fetch_day``/``batch_id``, overwritten if
-the batch is replayed after a restart, so a reread prunes to the touched dates); then every fetch date the batch touches is re-ingested from all
-staged responses of that date with the batch lake-mode job, which replaces exactly that date's
-partitions and manifest rows. So after any sequence of batches, restarts included, each date
-holds what one batch ingest of all its documents would write.
+"""Continuous lake mode: every micro-batch of landed responses adds to its fetch dates.
+
+A response belongs to the load date of its fetched_at however late it lands. Each micro-batch parses
+only documents that no earlier batch held and adds their rows to the lake as a load of its own, so the
+work grows with what lands, not with what a day already holds. The batch number is the load's slot: a
+batch repeated after a failure replaces its own rows. So after any sequence of batches, restarts
+included, each date holds what one batch ingest of all its documents would write.
+
+A lake address that a stream feeds should not also be loaded by batch jobs.
 """
 
 from __future__ import annotations
@@ -14,31 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzelake.operators import lake
-from bronzelake.plans.lake import MANIFEST_SCHEMA, LakeLayout, load_documents
+from bronzelake.plans.lake import QUARANTINE, LakeLayout, load_documents
 from bronzelake.session import configure
 
-STAGING = "_staging"
-
-
-def _staging_path(layout: LakeLayout) -> str:
-    return f"{layout.root.rstrip('/')}/{STAGING}/{layout.source}/{layout.domain}"
+SEEN = "_seen"
+_SEEN_SCHEMA = "doc_id string, batch_id bigint, fetch_day date"
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, layout: LakeLayout, checkpoint: str) -> None:
-    staging = _staging_path(layout)
+    """Ingest all responses that ``stream`` has available; running it again resumes from ``checkpoint``."""
+    seen = f"{layout.root.rstrip('/')}/{SEEN}/{layout.source}/{layout.domain}"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        configure(batch.sparkSession)
-        staged = batch.withColumn("fetch_day", F.to_date("fetched_at")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fetch_day", "batch_id").parquet(staging)
-        )
-        days = [r["fetch_day"] for r in staged.select("fetch_day").distinct().collect()]
-        if not days:
-            return
-        pending = batch.sparkSession.read.parquet(staging).where(F.col("fetch_day").isin(days)).drop("fetch_day", "batch_id")
-        load_documents(batch.sparkSession, pending, layout)
+        session = configure(batch.sparkSession)
+        ids = batch.select("doc_id", F.lit(batch_id).cast("long").alias("batch_id"), F.to_date("fetched_at").alias("fetch_day"))
+        fresh = batch
+        if lake.exists(session, seen):
+            earlier = session.read.schema(_SEEN_SCHEMA).parquet(seen).where(F.col("batch_id") != batch_id)
+            known = earlier.join(ids.select("doc_id", "fetch_day").distinct(), ["doc_id", "fetch_day"], "left_semi")
+            fresh = batch.join(known.select("doc_id"), "doc_id", "left_anti")
+        load_documents(session, fresh, layout, slot=batch_id)
+        ids.distinct().write.mode("append").partitionBy("fetch_day").parquet(seen)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -48,9 +45,6 @@ def run_ingest(spark: SparkSession, stream: DataFrame, layout: LakeLayout, check
 
 
 def manifest(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    """Manifest rows of every date loaded so far; empty before the first batch lands."""
-    if lake.exists(spark, layout.manifest):
-        stored = spark.read.parquet(layout.manifest)
-    else:
-        stored = spark.createDataFrame([], MANIFEST_SCHEMA)
-    return stored.select("dataset_id", "load_date", "n_rows", "n_docs")
+    """Rows and documents of every dataset and date loaded so far; empty before the first batch lands."""
+    loads = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") != QUARANTINE)
+    return loads.groupBy("dataset_id", "load_date").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_docs").alias("n_docs"))

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from bronzelake.plans import documents as D
 from bronzelake.plans import lake as L
-from bronzelake.session import work_root
 from feed_model import lake_winners, load, unique
 
 
@@ -115,9 +116,9 @@ def test_ingest_bronze_matches_model_and_is_idempotent(spark, feed):
     for _ in range(2):
         manifest = sorted((r.dataset_id, r.load_date, r.n_rows, r.n_docs) for r in L.ingest_bronze(spark, base).collect())
         assert manifest == sorted((i, day, len(e["rows"]), len(e["docs"])) for i, e in want.items())
-    root = work_root(spark, "ingest_bronze", base)
+    layout = L.default_layout(spark, base)
     for i, e in want.items():
-        df = spark.read.parquet(f"{root}/bronze/exchange/refdata/{i}/load_date={day}")
+        df = L.read_dataset(spark, layout, i).where(F.col("load_date") == day).drop("load_date")
         assert df.columns == e["cols"]
         same([tuple(r) for r in df.collect()],
              [tuple(r.get(c) if c in b["names"] else None for c in e["cols"]) for b, r in e["rows"]])
