@@ -328,48 +328,18 @@ def expand_endpoints(spark: SparkSession, base: str) -> DataFrame:
     return expand_templates(securities, templates)
 
 
-# Upper bound on endpoint templates: they are configuration, expanded inside each task.
-MAX_TEMPLATES = 10_000
-
-
 def expand_templates(securities: DataFrame, templates: DataFrame) -> DataFrame:
-    """Substitute every securities.secid into every template containing ``{secid}``.
+    """Substitute every securities.secid into every template containing ``{secid}``; keep the others as they are.
 
-    Templates are configuration (a handful of rows), so they are collected once, checked against
-    ``MAX_TEMPLATES`` and applied as an array literal inside each task: the expansion is a
-    map-only generate over the listing, with no join.
+    The crawl list is by definition the product of both tables, so this is the one join without a key.
     """
-    rows = templates.select("template_id", "name", "template").limit(MAX_TEMPLATES + 1).collect()
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} endpoint templates")
-    spark = securities.sparkSession
-    per_secid = [r for r in rows if urls.SECID_PLACEHOLDER in r["template"]]
-    fixed = [r for r in rows if urls.SECID_PLACEHOLDER not in r["template"]]
-    parts = []
-    if per_secid:
-        literal = F.array(*[
-            F.struct(F.lit(r["template_id"]).cast("int").alias("template_id"),
-                     F.lit(r["name"]).alias("template_name"), F.lit(r["template"]).alias("template"))
-            for r in per_secid
-        ])
-        expanded = securities.select("secid", F.explode(literal).alias("t")).select(
-            "t.template_id", "t.template_name", "secid",
-            F.replace(F.col("t.template"), F.lit(urls.SECID_PLACEHOLDER), urls.percent_encode(F.col("secid"))).alias("url"),
-        )
-        parts.append(expanded)
-    if fixed:
-        parts.append(
-            spark.createDataFrame(
-                [(int(r["template_id"]), r["name"], None, r["template"]) for r in fixed],
-                "template_id int, template_name string, secid string, url string",
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "template_id int, template_name string, secid string, url string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_secid = F.contains("template", F.lit(urls.SECID_PLACEHOLDER))
+    expanded = templates.where(per_secid).crossJoin(securities.select("secid")).withColumn(
+        "url", F.replace(F.col("template"), F.lit(urls.SECID_PLACEHOLDER), urls.percent_encode(F.col("secid")))
+    )
+    fixed = templates.where(~per_secid).select("*", F.lit(None).cast("string").alias("secid"), F.col("template").alias("url"))
+    columns = [F.col("template_id").cast("int"), F.col("name").alias("template_name"), "secid", "url"]
+    return expanded.select(*columns).unionByName(fixed.select(*columns))
 
 
 def refetch_plan(

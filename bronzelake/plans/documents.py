@@ -7,10 +7,11 @@ are answered with array functions inside the document's row, so they add no shuf
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bronzelake.functions.urls import is_ok_status
+from bronzelake.operators.durable import stored
 from bronzelake.session import configure, work_root
 from bronzelake.sources.datasets import (
     LAKE,
@@ -132,6 +133,40 @@ def feed_dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Which crawl runs feed each dataset and load date, with how many rows and documents: the way
+    from a faulty run to the partitions it touched."""
+    configure(spark)
+    winners = winning_blocks(_index(spark, base).where(F.col("reason").isNull()), LAKE, "run_id")
+    return winners.groupBy("dataset_id", F.to_date("fetched_at").alias("load_date"), "run_id").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"), F.count("*").alias("n_docs")
+    )
+
+
+def dataset_row_drift(spark: SparkSession, base: str, drop: float = 0.5) -> DataFrame:
+    """Rows of each dataset per load against the load before, flagging falls by more than ``drop``.
+
+    A dataset missing from a load counts as 0 rows there, from the first load that held it on.
+    """
+    configure(spark)
+    counts = stored(
+        _accepted_winners(spark, base).groupBy("dataset_id", F.to_date("fetched_at").alias("load_date")).agg(
+            F.sum("n_rows").cast("long").alias("n_rows")
+        ),
+        "rows-per-load",
+    )
+    # One row per date and one per dataset: tiny beside the feed.
+    loads = counts.select("load_date").distinct().withColumn("prev_load_date", F.lag("load_date").over(Window.orderBy("load_date")))
+    first = counts.groupBy("dataset_id").agg(F.min("load_date").alias("first"))
+    grid = first.join(loads, F.col("load_date") >= F.col("first")).join(counts, ["dataset_id", "load_date"], "left")
+    before = counts.select("dataset_id", F.col("load_date").alias("prev_load_date"), F.col("n_rows").alias("prev"))
+    rows, prev = F.coalesce("n_rows", F.lit(0)), F.when(F.col("prev_load_date").isNotNull(), F.coalesce("prev", F.lit(0)))
+    return grid.join(before, ["dataset_id", "prev_load_date"], "left").select(
+        "dataset_id", "load_date", rows.cast("long").alias("n_rows"), "prev_load_date", prev.cast("long").alias("prev_n_rows"),
+        F.coalesce(rows < (1 - drop) * prev, F.lit(False)).alias("is_drop"),
+    )
+
+
 def unified_schema(spark: SparkSession, base: str) -> DataFrame:
     """Column list of each dataset when all ingestible documents are unioned by name."""
     configure(spark)

@@ -269,33 +269,24 @@ GROUP BY ROLLUP (trade_engine_name, security_group_name)
 """
 
 
-# Distinct counts below this are recounted exactly; above it the sketch's estimate is reported.
-EXACT_BELOW = 1_000
+# Size of the distinct-value sketches, as a power of two: exact up to that many values, within 1% beyond.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_column_cardinality(spark: SparkSession, base: str) -> DataFrame:
-    """Rows, nulls and distinct non-null values of every column of the instrument listing.
-
-    One pass computes HyperLogLog++ estimates (1% standard error) for all columns; columns whose
-    estimate is small are recounted exactly in a second, cheap pass, so small counts are exact.
-    """
+    """Rows, nulls and distinct non-null values of every column of the instrument listing, in one pass."""
     configure(spark)
     securities = read_table(spark, base, "securities")
-    cols = securities.columns
-    first = securities.agg(
-        F.count("*").alias("n_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"n_null_{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(c, 0.01).alias(f"approx_{i}") for i, c in enumerate(cols)],
-    ).first()
-    small = [i for i in range(len(cols)) if first[f"approx_{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        row = securities.agg(*[F.count_distinct(cols[i]).alias(f"exact_{i}") for i in small]).first()
-        exact = {i: row[f"exact_{i}"] for i in small}
-    out = [
-        (c, first["n_rows"], first[f"n_null_{i}"], exact.get(i, first[f"approx_{i}"])) for i, c in enumerate(cols)
+    # Sketches skip empty text, so each value gets a letter in front.
+    value = lambda c: F.concat(F.lit("="), F.col(c).cast("string"))
+    facts = [
+        F.struct(
+            F.lit(c).alias("column"), F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(c).isNull()).alias("n_null"),
+            F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value(c), SKETCH_LOG_SIZE)), F.lit(0)).alias("approx_distinct"),
+        )
+        for c in securities.columns
     ]
-    return spark.createDataFrame(out, "column string, n_rows bigint, n_null bigint, approx_distinct bigint")
+    return securities.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
 
 
 def instrument_identity_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Fetch URLs on the executors and land the responses once.
 
 The URL table is spread over ``n_partitions`` tasks, which bounds the number of concurrent
-requests; each task calls the transport for its URLs inside ``mapInPandas``. Fetching is a
-side effect that a task retry repeats, so responses are landed (written) once and every later
-step reads the landed copy instead of fetching again.
+requests; each task calls the transport for its URLs inside ``mapInPandas``. A request without an
+answer is recorded with a null status and never stops the others. Fetching is a side effect that a
+task retry repeats, so responses are landed (written) once, before any status is checked, and every
+later step reads the landed copy instead of fetching again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -41,35 +43,39 @@ def http_transport(timeout_seconds: float = 30.0) -> Transport:
     return get
 
 
-def fetch(
-    urls: DataFrame,
-    transport: Transport,
-    run_id: int,
-    n_partitions: int = 8,
-    strict: bool = True,
-) -> DataFrame:
-    """Responses for every row of ``urls(url)``; with ``strict`` a 4xx/5xx fails the job."""
+class FetchError(RuntimeError):
+    """Some requests failed; all responses have been landed."""
+
+
+def fetch(urls: DataFrame, transport: Transport, run_id: int, n_partitions: int | None = None) -> DataFrame:
+    """Responses for every row of ``urls(url)``, by default from as many tasks at once as the session has cores."""
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for url in batch["url"]:
-                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        for url in (url for batch in batches for url in batch["url"]):
+            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            try:
                 status, content_type, body = transport(url)
-                landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                doc_id = hashlib.sha1(f"{run_id}\x00{url}".encode()).hexdigest()[:24]
-                out.append((doc_id, run_id, url, int(status), content_type, fetched, landed, body))
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in RESPONSE_SCHEMA.split(", ")])
+            except (OSError, http.client.HTTPException):  # timeouts, refused and broken connections
+                status, content_type, body = None, None, None
+            landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            doc_id = hashlib.sha1(f"{run_id}\x00{url}".encode()).hexdigest()[:24]
+            row = (doc_id, run_id, url, status, content_type, fetched, landed, body)
+            # One response at a time, so that a task never holds many bodies.
+            yield pd.DataFrame([row], columns=[f.split()[0] for f in RESPONSE_SCHEMA.split(", ")])
 
-    responses = urls.select("url").repartition(n_partitions).mapInPandas(call, RESPONSE_SCHEMA)
-    if strict:
-        failed = ~is_ok_status(F.col("status"))
-        message = F.concat(F.lit("HTTP "), F.col("status").cast("string"), F.lit(" for "), F.col("url"))
-        responses = responses.where(F.when(failed, F.raise_error(message)).otherwise(F.lit(True)))
-    return responses
+    tasks = n_partitions or urls.sparkSession.sparkContext.defaultParallelism
+    return urls.select("url").repartition(tasks).mapInPandas(call, RESPONSE_SCHEMA)
 
 
-def land(responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once, partitioned by run, and read the landed copy back."""
-    responses.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+def land(responses: DataFrame, path: str, strict: bool = True) -> DataFrame:
+    """Write fetched responses to the new folder ``path`` and return them as read from there.
+
+    With ``strict``, a status other than 2xx or a missing answer then raises FetchError.
+    """
+    responses.write.parquet(path)
+    landed = responses.sparkSession.read.schema(responses.schema).parquet(path)
+    if strict:
+        failed = landed.where(~F.coalesce(is_ok_status(F.col("status")), F.lit(False))).select("url", "status")
+        if examples := failed.limit(5).collect():
+            raise FetchError("failed requests, among them: " + ", ".join(f"{r['url']} ({r['status'] or 'no answer'})" for r in examples))
+    return landed
