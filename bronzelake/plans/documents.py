@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bronzelake.functions.urls import is_ok_status
 from bronzelake.operators.durable import stored
-from bronzelake.session import configure, work_root
+from bronzelake.session import configure
 from bronzelake.sources.datasets import (
     LAKE,
     document_index,
@@ -90,17 +90,15 @@ def quarantine(index: DataFrame) -> DataFrame:
 def quarantine_documents(spark: SparkSession, base: str) -> DataFrame:
     """Responses lake mode cannot ingest, with the first rule each breaks.
 
-    The quarantine table (original response columns plus reason) is written under the job's
-    work folder; the result is read back from it.
+    The quarantine table (original response columns plus reason) is stored in a new folder under the
+    checkpoint folder; the result is read back from it.
     """
     configure(spark)
     feed = read_feed(spark, base)
-    reasons = quarantine(document_index(feed)).select("doc_id", "reason")
-    # Original rows of rejected documents, one copy each; reasons are joined on the small side.
-    rejected = one_per_doc(feed.join(reasons, "doc_id"))
-    path = work_root(spark, "quarantine_documents", base) + "/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("doc_id", "url", "status", "reason")
+    # The reasons are few, so the bodies of accepted documents need not be shuffled to meet them.
+    reasons = stored(quarantine(document_index(feed)).select("doc_id", "reason"), "reasons")
+    rejected = stored(one_per_doc(feed.join(reasons, "doc_id")), "quarantine")
+    return rejected.select("doc_id", "url", "status", "reason")
 
 
 def header_versions(spark: SparkSession, base: str) -> DataFrame:

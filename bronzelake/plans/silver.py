@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +48,15 @@ def _bad(column: str) -> Column:
 
 
 def publish_silver_dictionaries(spark: SparkSession, base: str) -> DataFrame:
-    """Write the newest snapshot of each dictionary as a typed table (load_date kept) and
-    report per column how many values were blank and how many failed to cast."""
+    """Write the newest snapshot of each dictionary as a typed table (load_date kept) to a new folder
+    of this run, and report per column how many values were blank and how many failed to cast."""
     configure(spark)
-    root = work_root(spark, "publish_silver_dictionaries", base) + "/silver"
+    root = work_root(spark, "publish_silver_dictionaries", base) + f"/{uuid.uuid4().hex}"
     reports = []
     for d in DICTIONARIES:
         newest = snapshots.latest(read_table(spark, base, d.table))
         cols = value_columns(newest)
-        newest.select(*[_typed(c) for c in cols], "load_date").write.mode("overwrite").parquet(f"{root}/{d.name}")
+        newest.select(*[_typed(c) for c in cols], "load_date").write.parquet(f"{root}/{d.name}")
         long = newest.unpivot(["load_date"], cols, "column", "value")
         kind = F.lit(None).cast("string")
         bad = F.lit(False)
