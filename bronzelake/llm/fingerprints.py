@@ -2,8 +2,8 @@
 
 The terms of a text are its pairs of neighbouring words, weighted by how often they occur. Each
 term's 64-bit hash votes on every bit, and the sign of the vote is the fingerprint's bit. Votes are
-counted four to a number in lanes of 16 bits, over runs of at most 32,768 terms, and added up per
-text afterwards, so texts may have any length.
+counted four to a number in lanes of 16 bits, over runs of at most 32,767 terms, and added up per
+text afterwards, so texts may have any length. One more could overflow the number.
 
 Fingerprints within the radius differ in at most RADIUS bits. With the 64 bits in BLOCKS blocks, at
 least BLOCKS - RADIUS of them agree, so a table keyed on every such choice of blocks brings each
@@ -22,7 +22,7 @@ RADIUS = 3
 BLOCKS = 6
 _BITS = 64
 _LANES = 4
-_RUN = 1 << 15
+_RUN = (1 << 15) - 1
 _SPACE = r"[\x20\x09-\x0D]+"
 
 

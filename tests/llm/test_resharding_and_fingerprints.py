@@ -71,6 +71,12 @@ def test_fingerprints(spark):
         assert got[k] % 2**64 == sum(1 << bit for bit, v in enumerate(votes) if v > 0)
 
 
+def test_a_long_text_may_repeat_one_word(spark):
+    df = spark.createDataFrame([(0, "tea " * 100_000), (1, "tea tea")], "k long, text string")
+    long, short = fingerprints.with_fingerprint(df, "text", "k").orderBy("k").collect()
+    assert long.fingerprint == short.fingerprint == df.select(F.xxhash64(F.lit("tea"), F.lit("tea"))).first()[0]
+
+
 def test_all_pairs_within_the_radius(spark):
     rng = random.Random(9)
     values = [rng.getrandbits(64) for _ in range(30)]
