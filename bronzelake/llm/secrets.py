@@ -1,10 +1,10 @@
 """Find secrets in texts and tell live-looking ones from widely copied examples.
 
 Every text is searched for assignments of credentials, access keys, long hexadecimal strings and
-opaque tokens. The values found are then counted over the whole corpus: by how many distinct
-repositories and owners does each value occur? A value that many owners share is an example from
-some tutorial; one that a single owner has looks live. An opaque token counts as a secret only on
-that evidence; the other kinds always do.
+opaque tokens. The values found are then counted over the whole corpus: how many distinct owners
+have each value? A value that many owners share is an example from some tutorial; one that few
+have looks live, in however many of their repositories it occurs. An opaque token counts as a
+secret only on that evidence; the other kinds always do.
 
 Only hashes of values leave the text scan, with one narrow row per match.
 """
@@ -57,43 +57,41 @@ def _any_match() -> Column:
     return F.coalesce(texts[0] | texts[1] | texts[2] | texts[3], F.lit(False))
 
 
-def secret_spans(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
+def secret_spans(docs: DataFrame, owner: str = "source") -> DataFrame:
     """One row per row of ``docs``, with the secrets found in its whole text.
 
     Returns row_id, doc_id, row_key (a hash of doc_id and text) and spans: an array of (start, kind
     number, end, kind, live), sorted, in code points from 0 with the end excluded. ``live`` is false
     for values that WIDELY_COPIED_OWNERS or more owners share. An owner is what precedes a slash in
-    ``owner``. Null and empty texts have no spans; a null repository or owner counts as one of its own.
+    ``owner``. Null and empty texts have no spans; a null owner counts as one of its own.
     """
     found = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row_id"),
             "doc_id",
             F.xxhash64("doc_id", "text").alias("row_key"),
-            F.coalesce(F.col(repository), F.lit("")).alias("repository"),
             F.substring_index(F.coalesce(F.col(owner), F.lit("")), "/", 1).alias("owner"),
             F.array(*[_matches(pattern, group) for _, pattern, group, _ in _KINDS]).alias("kinds"),
         ),
         "matches",
     )
     matches = (
-        found.select("row_id", "repository", "owner", F.posexplode("kinds").alias("kind", "matches"))
-        .select("row_id", "repository", "owner", "kind", F.posexplode("matches").alias("place", "match"))
-        .select("row_id", "repository", "owner", "kind", "place", "match.*")
+        found.select("row_id", "owner", F.posexplode("kinds").alias("kind", "matches"))
+        .select("row_id", "owner", "kind", F.posexplode("matches").alias("place", "match"))
+        .select("row_id", "owner", "kind", "place", "match.*")
     )
     so_far = Window.partitionBy("row_id", "kind").orderBy("place")
     shortest = F.element_at(F.array(*[F.lit(n) for *_, n in _KINDS]), F.col("kind") + 1)
     spans = stored(
         matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where(F.col("value_length") >= shortest)
-        .select("row_id", "repository", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value"),
+        .select("row_id", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value"),
         "spans",
     )
-    by_owner = spans.select("value", "owner", "repository").distinct().groupBy("value", "owner").count()
-    spread = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("count").alias("repositories"))
+    spread = spans.select("value", "owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
     judged = spans.join(spread, "value").withColumn("live", F.col("owners") < WIDELY_COPIED_OWNERS)
     opaque = len(BASE_KINDS)
-    judged = judged.where((F.col("kind") < opaque) | (F.col("repositories") == 1))
+    judged = judged.where((F.col("kind") < opaque) | F.col("live"))
     name = F.element_at(F.array(*[F.lit(kind) for kind, *_ in _KINDS]), F.col("kind") + 1)
     of_row = judged.groupBy("row_id").agg(
         F.array_sort(
@@ -122,13 +120,13 @@ def find_secrets(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def redacted(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
+def redacted(docs: DataFrame, owner: str = "source") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by [SECRET], or [EXAMPLE] if widely copied.
 
     Overlapping spans are replaced as one. Only texts in which a pattern occurs take part in a join.
     ``n_chars``, where present, follows the new text.
     """
-    spans = secret_spans(docs, repository, owner).where(F.size("spans") > 0).groupBy("row_key").agg(
+    spans = secret_spans(docs, owner).where(F.size("spans") > 0).groupBy("row_key").agg(
         F.first("spans").alias("_spans")
     )
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
