@@ -37,3 +37,26 @@ def with_previous(
     return joined.withColumn(
         out, F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in_bucket"))
     ).drop("_bucket", "_order", "_prev_in_bucket", "_first_in_bucket", "_prev_bucket_last")
+
+
+def latest_before(
+    df: DataFrame, events: DataFrame, keys: Sequence[str], order: Sequence[str], tie: str, value: str, bucket: Column
+) -> DataFrame:
+    """As-of join: add ``value`` of the latest of ``events`` at or before each row, with equal ``keys``.
+
+    Of events equal in ``order`` the one with the greatest ``tie`` counts. ``bucket`` must be monotone in
+    ``order``. Inside a (keys, bucket) partition a running maximum finds the event; rows before the first
+    event of their bucket look up the last one of an earlier bucket, so no key is sorted by one task.
+    """
+    at = F.struct(*order)
+    asked = df.select("*", bucket.alias("_bucket"), at.alias("_at"), F.lit(None).alias("_event"))
+    offered = events.select(
+        *keys, bucket.alias("_bucket"), at.alias("_at"), F.struct(*order, tie, value).alias("_event")
+    )
+    running = Window.partitionBy(*keys, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = asked.withColumn("_asked", F.lit(True)).unionByName(offered.withColumn("_asked", F.lit(False)), allowMissingColumns=True)
+    both = both.withColumn("_found", F.max("_event").over(running))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = both.groupBy(*keys, "_bucket").agg(F.max("_event").alias("_last")).withColumn("_carried", F.max("_last").over(earlier))
+    joined = both.where("_asked").join(buckets.drop("_last"), [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, F.coalesce("_found", "_carried")[value].alias(value))

@@ -2,15 +2,15 @@
 
 Lake mode turns landed responses into date-partitioned, all-string bronze datasets:
 
-1. Index every response of the load (one parse, small output) and store the index.
-2. Quarantine rejected documents with their reason. Every document is validated before the first
-   dataset write, so a bad block never leaves a half-written load behind it.
-3. From the accepted documents' kept blocks (last block with rows per id), plan each
-   (dataset, load date): its columns in first-appearance order, rows and documents. Only this
-   plan, one row per dataset and date, reaches the driver.
-4. Parse the accepted documents again with one field per planned column, store their rows once, and
-   write the datasets side by side. Each becomes visible with its manifest rows as soon as it is
-   written, so a stopped load can be resumed where it ended.
+1. Index every response of the load (one parse, small output) and store the index. Every document is
+   validated before the first write, so a bad block never leaves a half-written load behind it.
+2. From the accepted documents' kept blocks (last block with rows per id), plan each partition: its
+   columns in first-appearance order, rows and documents. Only this plan, one row per dataset and
+   date, reaches the driver.
+3. Parse the accepted documents again with one field per planned column, store their rows once, and
+   write the datasets side by side. Each is reported in the manifest as soon as it is written, so a
+   stopped load can be resumed where it ended.
+4. List the judged documents in a dataset of their own, rejected ones with their reason.
 
 Catalog mode exposes every dataset of a set of responses as a temp view without writing.
 """
@@ -18,19 +18,18 @@ Catalog mode exposes every dataset of a set of responses as a temp view without
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzelake.functions.urls import INDEX_URL
+from bronzelake.functions.urls import INDEX_URL, endpoint
 from bronzelake.operators import lake
 from bronzelake.operators.durable import stored
+from bronzelake.operators.lake import LakeLayout
 from bronzelake.session import configure, work_root
 from bronzelake.sources.datasets import (
     CATALOG,
@@ -42,47 +41,33 @@ from bronzelake.sources.datasets import (
     unified_columns,
     winning_blocks,
 )
+from bronzelake.sources.envelope import lake_winners
 from bronzelake.sources.feed import read_feed
 
-# Default address of the feed inside the lake: bronze/<source>/<domain>/<dataset>.
-DEFAULT_SOURCE = "exchange"
-DEFAULT_DOMAIN = "refdata"
-# Rejected documents are a dataset of their own; no id in the feed may start with an underscore.
-QUARANTINE = "_quarantine"
-QUARANTINE_SCHEMA = (
+# Judged documents are a dataset of their own; no id in the feed may start with an underscore.
+DOCUMENTS = "_documents"
+DOCUMENTS_SCHEMA = (
     "doc_id string, run_id bigint, url string, status int, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
-    "reason string, load_date date"
+    "reason string, datasets array<struct<dataset_id: string, n_rows: int>>, load_date date"
 )
 DATASETS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
-class LakeLayout:
-    root: str
-    source: str = DEFAULT_SOURCE
-    domain: str = DEFAULT_DOMAIN
+class Partition:
+    """What a load writes for one dataset and date."""
 
-    def dataset(self, dataset_id: str) -> str:
-        return lake.dataset_path(self.root, self.source, self.domain, dataset_id)
-
-    @property
-    def manifest(self) -> str:
-        return f"{self.root.rstrip('/')}/_manifest/{self.source}/{self.domain}"
-
-
-@dataclass(frozen=True)
-class DatasetLoad:
+    domain: str
     dataset_id: str
     load_date: dt.date
     columns: tuple[str, ...]
     n_rows: int
     n_docs: int
     last_doc_id: str | None
-    content: int | None
+    content: int
 
-    @property
-    def manifest_row(self) -> tuple:
-        return self.dataset_id, self.load_date, self.n_rows, self.n_docs, self.last_doc_id, self.content
+    def manifest_row(self, load_id: str, adds: bool) -> tuple:
+        return self.domain, self.dataset_id, self.load_date, self.n_rows, self.n_docs, self.content, load_id, adds
 
 
 def fetched_between(responses: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -96,120 +81,141 @@ def _as_date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
-def plan_loads(winners: DataFrame) -> list[DatasetLoad]:
-    """One entry per (dataset, load date): columns in first-appearance order, rows, documents and a
-    digest of the blocks they come from."""
-    cols = unified_columns(winners, "load_date").groupBy("load_date", "dataset_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "column_name"))), lambda s: s["column_name"]).alias(
-            "columns"
-        )
+def plan_partitions(winners: DataFrame) -> list[Partition]:
+    """One entry per (domain, dataset, load date): columns in first-appearance order, rows, documents
+    and a digest of the blocks they come from."""
+    keys = ["domain", "load_date", "dataset_id"]
+    ordered = F.array_sort(F.collect_list(F.struct("ordinal", "column_name")))
+    columns = unified_columns(winners, "domain", "load_date").groupBy(*keys).agg(
+        F.transform(ordered, lambda s: s["column_name"]).alias("columns")
     )
-    counts = winners.groupBy("load_date", "dataset_id").agg(
+    counts = winners.groupBy(*keys).agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_docs"),
         F.max("doc_id").alias("last_doc_id"), F.bit_xor(F.xxhash64("doc_id", "body_hash", "block_idx")).alias("content"),
     )
-    rows = counts.join(cols, ["load_date", "dataset_id"], "left").collect()
-    return sorted(
-        (
-            DatasetLoad(
-                r["dataset_id"], r["load_date"], tuple(r["columns"] or ()), r["n_rows"], r["n_docs"], r["last_doc_id"], r["content"]
-            )
-            for r in rows
-        ),
-        key=lambda p: (p.dataset_id, p.load_date),
-    )
+    rows = counts.join(columns, keys, "left").collect()
+    plan = [
+        Partition(
+            r["domain"], r["dataset_id"], r["load_date"], tuple(r["columns"] or ()),
+            r["n_rows"], r["n_docs"], r["last_doc_id"], r["content"],
+        )
+        for r in rows
+    ]
+    return sorted(plan, key=lambda p: (p.domain, p.dataset_id, p.load_date))
 
 
 def load_documents(
     spark: SparkSession,
     responses: DataFrame,
     layout: LakeLayout,
+    *,
+    domain: Column | None = None,
+    load_date: Column | None = None,
     select: Callable[[DataFrame], DataFrame] | None = None,
+    only: Collection[tuple[str, dt.date]] | None = None,
     resume: bool = False,
-    datasets: Iterable[str] | None = None,
-    slot: int | None = None,
+    adds: bool = False,
 ) -> DataFrame:
-    """Ingest responses into the lake, one load date per fetch day; return the manifest rows.
-
-    ``select`` narrows the accepted documents (for instance to one document per day), and
-    ``datasets`` reloads only the named datasets. With ``resume``, datasets and dates that are
-    committed with the same content are kept. A load replaces the dates it holds; with ``slot`` it
-    adds to them and replaces only an earlier load of that slot.
+    """Ingest responses into the lake; return one row per partition that holds them.
+
+    A document belongs to the domain of the layout and the day it was fetched, unless ``domain`` and
+    ``load_date`` derive others from its url and fetched_at. Documents are united within one domain
+    and date. ``select`` narrows the accepted documents (for instance to one document per day). A load
+    replaces the partitions it writes; with ``adds`` it adds to them. With ``resume``, partitions that
+    the lake holds with the same content are kept. With ``only``, nothing is written but the named
+    (dataset, date) pairs, and the documents are not listed.
     """
     configure(spark)
-    load_id = f"load-{uuid.uuid4().hex}"
-    index = stored(document_index(responses).withColumn("load_date", F.to_date("fetched_at")), "index")
-    _quarantine(spark, index, layout, load_id, slot)
+    route = {"domain": F.lit(layout.domain) if domain is None else domain}
+    route["load_date"] = F.to_date("fetched_at") if load_date is None else load_date
+    load_id = lake.new_load_id()
+    index = stored(document_index(responses).withColumns(route), "index")
     accepted = index.where(F.col("reason").isNull())
     if select is not None:
         accepted = select(accepted)
-    plan = plan_loads(winning_blocks(accepted, LAKE, "load_date", "body_hash"))
-    if datasets is not None:
-        keep = set(datasets)
-        plan = [p for p in plan if p.dataset_id in keep]
+    plan = plan_partitions(winning_blocks(accepted, LAKE, "domain", "load_date", "body_hash"))
+    if only is not None:
+        plan = [p for p in plan if (p.dataset_id, p.load_date) in only]
     todo = plan
     if resume and plan:
-        dates = sorted({p.load_date for p in plan})
-        current = lake.current_loads(spark, layout.manifest).where(F.col("load_date").isin(dates))
-        done = {(r["dataset_id"], r["load_date"], r["content"]) for r in current.collect()}
-        todo = [p for p in plan if (p.dataset_id, p.load_date, p.content) not in done]
+        held = lake.current_loads(spark, layout).where(F.col("load_date").isin(sorted({p.load_date for p in plan})))
+        done = {(r.domain, r.dataset_id, r.load_date, r.content) for r in held.collect()}
+        todo = [p for p in plan if (p.domain, p.dataset_id, p.load_date, p.content) not in done]
     if todo:
         docs = responses
         if select is not None:
             docs = docs.join(accepted.select("doc_id").distinct(), "doc_id", "left_semi")
-        _write_datasets(spark, docs, todo, layout, load_id, slot)
+        names = list(dict.fromkeys(c for p in todo for c in p.columns))
+        rows = extract_rows(one_response_per_doc(docs), names, LAKE, True, sorted({p.dataset_id for p in todo}))
+        write_rows(spark, rows.withColumns(route), todo, layout, load_id, adds)
+    if only is None:
+        judged = index if select is None else index.where(F.col("reason").isNotNull()).unionByName(accepted)
+        list_documents(spark, judged, layout, load_id, adds)
     return spark.createDataFrame(
-        [p.manifest_row[:5] for p in plan], "dataset_id string, load_date date, n_rows bigint, n_docs bigint, last_doc_id string"
-    )
-
-
-def _quarantine(spark: SparkSession, index: DataFrame, layout: LakeLayout, load_id: str, slot: int | None) -> None:
-    """Store the rejected documents. A date without any is listed too, which retires its earlier ones."""
-    rejected = index.where(F.col("reason").isNotNull()).select(
-        "doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "reason", "load_date"
-    )
-    lake.append_load(rejected, layout.dataset(QUARANTINE), load_id)
-    counts = index.groupBy("load_date").agg(F.count_if(F.col("reason").isNotNull()).alias("n")).collect()
-    lake.commit(
-        spark, layout.manifest, load_id, slot, [(QUARANTINE, r["load_date"], r["n"], r["n"], None, None) for r in counts]
+        [(p.domain, p.dataset_id, p.load_date, p.n_rows, p.n_docs, p.last_doc_id) for p in plan],
+        "domain string, dataset_id string, load_date date, n_rows bigint, n_docs bigint, last_doc_id string",
     )
 
 
-def _write_datasets(
-    spark: SparkSession, docs: DataFrame, plan: list[DatasetLoad], layout: LakeLayout, load_id: str, slot: int | None
+def write_rows(
+    spark: SparkSession, rows: DataFrame, plan: list[Partition], layout: LakeLayout, load_id: str, adds: bool
 ) -> None:
-    loads: dict[str, list[DatasetLoad]] = {}
+    """Write the planned partitions from extracted ``rows``, which also hold a domain and load_date."""
+    tables: dict[tuple[str, str], list[Partition]] = {}
     for p in plan:
-        loads.setdefault(p.dataset_id, []).append(p)
-    names = list(dict.fromkeys(c for p in plan for c in p.columns))
-    rows = extract_rows(one_response_per_doc(docs), names, LAKE, True, sorted(loads))
+        tables.setdefault((p.domain, p.dataset_id), []).append(p)
     # In this order each dataset's rows lie together, and reading one skips the others.
-    rows = stored(rows.withColumn("load_date", F.to_date("fetched_at")).sortWithinPartitions("dataset_id"), "rows")
+    rows = stored(rows.sortWithinPartitions("domain", "dataset_id"), "rows")
 
-    def write(dataset_id: str) -> None:
-        own = loads[dataset_id]
-        columns = list(dict.fromkeys(c for p in own for c in p.columns))
-        part = rows.where((F.col("dataset_id") == dataset_id) & F.col("load_date").isin([p.load_date for p in own]))
+    def write(key: tuple[str, str]) -> None:
+        domain, dataset_id = key
+        columns = list(dict.fromkeys(c for p in tables[key] for c in p.columns))
+        dates = [p.load_date for p in tables[key]]
+        part = rows.where((F.col("domain") == domain) & (F.col("dataset_id") == dataset_id) & F.col("load_date").isin(dates))
         values = [c.cast(T.StringType()) for c in project_columns(part, columns)]
-        lake.append_load(part.select(*values, "load_date"), layout.dataset(dataset_id), load_id)
-        lake.commit(spark, layout.manifest, load_id, slot, [p.manifest_row for p in own])
+        lake.write_partitions(part.select(*values, "load_date"), layout.dataset(dataset_id, domain), load_id)
+        lake.report(spark, layout, [p.manifest_row(load_id, adds) for p in tables[key]])
 
     with ThreadPoolExecutor(DATASETS_AT_ONCE) as pool:
-        list(pool.map(write, sorted(loads)))
+        list(pool.map(write, sorted(tables)))
+
+
+def list_documents(spark: SparkSession, index: DataFrame, layout: LakeLayout, load_id: str, adds: bool) -> None:
+    """List judged documents beside the datasets: why each was rejected, or which datasets it fed."""
+    blocks = F.transform(F.col("winners"), lambda b: F.struct(b["dataset_id"], b["n_rows"]))
+    listed = index.withColumn("winners", lake_winners(F.col("blocks"))).select(
+        "domain", "doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "reason",
+        F.when(F.col("reason").isNull(), blocks).alias("datasets"), "load_date",
+    )
+    counts = index.groupBy("domain", "load_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    for domain in sorted({r.domain for r in counts}):
+        own = listed.where(F.col("domain") == domain).drop("domain")
+        lake.write_partitions(own, layout.dataset(DOCUMENTS, domain), load_id)
+    lake.report(spark, layout, [(r.domain, DOCUMENTS, r.load_date, r.n, r.n, None, load_id, adds) for r in counts])
+
 
+def documents(spark: SparkSession, layout: LakeLayout, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """All documents that the lake has judged, with the reason where one was rejected."""
+    return lake.read_dataset(spark, layout, DOCUMENTS, dates, DOCUMENTS_SCHEMA)
 
-def read_dataset(spark: SparkSession, layout: LakeLayout, dataset_id: str) -> DataFrame:
-    """The current rows of a dataset (or of QUARANTINE) on all load dates."""
-    loads = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") == dataset_id)
-    schema = QUARANTINE_SCHEMA if dataset_id == QUARANTINE else None
-    return lake.read_loads(spark, layout.dataset(dataset_id), loads, schema)
 
+def quarantined(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """Rejected documents. One that was recovered since is listed again, without a reason."""
+    listed = documents(spark, layout)
+    return listed.where("reason is not null").join(listed.where("reason is null").select("doc_id"), "doc_id", "left_anti")
 
-def default_layout(spark: SparkSession, base: str, domain: str = DEFAULT_DOMAIN) -> LakeLayout:
+
+def default_layout(spark: SparkSession, base: str, domain: str = LakeLayout.domain) -> LakeLayout:
     """The lake that all jobs over one input folder share unless they are given another."""
     return LakeLayout(work_root(spark, "feed_lake", base), domain=domain)
 
 
+def manifest(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """Rows and documents of every dataset and date in the layout's domain."""
+    own = lake.partitions(spark, layout).where((F.col("domain") == layout.domain) & (F.col("dataset_id") != DOCUMENTS))
+    return own.drop("domain")
+
+
 def ingest_bronze(
     spark: SparkSession, base: str, load_date: str = "2026-11-16", layout: LakeLayout | None = None
 ) -> DataFrame:
@@ -226,15 +232,15 @@ def backfill_bronze(
     if lo > hi:
         raise ValueError("start must not be after end")
     feed = fetched_between(read_feed(spark, base), lo, hi)
-    manifest = load_documents(spark, feed, layout or default_layout(spark, base))
-    return manifest.select("dataset_id", "load_date", "n_rows", "n_docs")
+    loaded = load_documents(spark, feed, layout or default_layout(spark, base))
+    return loaded.select("dataset_id", "load_date", "n_rows", "n_docs")
 
 
 def resume_load(spark: SparkSession, responses: DataFrame, layout: LakeLayout, load_date: str | dt.date) -> DataFrame:
-    """Finish a stopped load of one day: committed datasets are kept, the rest rewritten."""
+    """Finish a stopped load of one day: finished datasets are kept, the rest is written again."""
     d = _as_date(load_date)
-    manifest = load_documents(spark, fetched_between(responses, d, d), layout, resume=True)
-    return manifest.select("dataset_id", "load_date", "n_rows", "n_docs")
+    loaded = load_documents(spark, fetched_between(responses, d, d), layout, resume=True)
+    return loaded.select("dataset_id", "load_date", "n_rows", "n_docs")
 
 
 def newest_index_per_day(accepted: DataFrame) -> DataFrame:
@@ -251,10 +257,30 @@ def daily_index_snapshot(spark: SparkSession, base: str, layout: LakeLayout | No
     document (not the union of all of the day's documents, so it has a domain of its own)."""
     configure(spark)
     feed = read_feed(spark, base).where(F.col("url") == INDEX_URL)
-    layout = layout or default_layout(spark, base, "daily_index")
-    manifest = load_documents(spark, feed, layout, select=newest_index_per_day)
-    # One document per day, so the manifest's last document is the chosen one.
-    return manifest.select("load_date", "dataset_id", F.col("last_doc_id").alias("doc_id"), "n_rows")
+    loaded = load_documents(spark, feed, layout or default_layout(spark, base, "daily_index"), select=newest_index_per_day)
+    # One document per day, so the last document is the chosen one.
+    return loaded.select("load_date", "dataset_id", F.col("last_doc_id").alias("doc_id"), "n_rows")
+
+
+def page_domain(url: Column) -> Column:
+    """The domain of each kind of page: metadata for the index, otherwise the endpoint's own name."""
+    kind = endpoint(url)
+    return F.when(kind == "index", "metadata").otherwise(kind)
+
+
+def ingest_domains(spark: SparkSession, base: str, layout: LakeLayout | None = None) -> DataFrame:
+    """Load the whole feed with each kind of page in a domain of its own, so that equally named datasets
+    of different pages stay apart. Returns the path of every partition below the root of the lake."""
+    configure(spark)
+    layout = layout or LakeLayout(work_root(spark, "domain_lake", base))
+    return with_paths(load_documents(spark, read_feed(spark, base), layout, domain=page_domain(F.col("url"))), layout)
+
+
+def with_paths(loaded: DataFrame, layout: LakeLayout) -> DataFrame:
+    path = F.concat_ws(
+        "/", F.lit("bronze"), F.lit(layout.source), "domain", "dataset_id", F.concat(F.lit("load_date="), F.col("load_date").cast("string"))
+    )
+    return loaded.select(path.alias("path"), "domain", "dataset_id", "load_date", "n_rows", "n_docs")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -279,13 +305,12 @@ def build_catalog(spark: SparkSession, responses: DataFrame, register: bool = Tr
     empty one, and a zero-row dataset is an empty table with its declared columns.
     """
     configure(spark)
-    index = document_index(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    index = stored(document_index(responses), "index")
     bad = index.where(
         ~F.col("well_formed")
         | F.exists("blocks", lambda b: b["dataset_id"].isNull() | F.exists(b["names"], lambda n: n.isNull()))
     ).select("doc_id").limit(5).collect()
     if bad:
-        index.unpersist()
         raise CatalogError("cannot build a catalog; first bad documents: " + ", ".join(r["doc_id"] for r in bad))
     winners = winning_blocks(index, CATALOG)
     columns = unified_columns(winners).groupBy("dataset_id").agg(
@@ -295,15 +320,15 @@ def build_catalog(spark: SparkSession, responses: DataFrame, register: bool = Tr
     )
     counts = winners.groupBy("dataset_id").agg(F.sum("n_rows").cast("long").alias("n_rows"))
     summary_rows = counts.join(columns, "dataset_id", "left").collect()
-    index.unpersist()
     plan = {r["dataset_id"]: list(r["columns"] or []) for r in summary_rows}
     names = list(dict.fromkeys(c for cols in plan.values() for c in cols))
+    # Parsed once for all tables; in this order, reading one skips the rows of the others.
     rows = extract_rows(one_response_per_doc(responses), names, CATALOG, require_valid=False)
+    rows = stored(rows.sortWithinPartitions("dataset_id", "doc_id", "row_idx"), "rows")
     tables = {}
     for dataset_id, cols in sorted(plan.items()):
         part = rows.where(F.col("dataset_id") == dataset_id)
-        table = part.select(F.col("doc_id").alias("_doc_id"), F.col("row_idx").alias("_row_idx"), *project_columns(part, cols))
-        tables[dataset_id] = table.drop("_doc_id", "_row_idx")
+        tables[dataset_id] = part.select(*project_columns(part, cols))
         if register:
             tables[dataset_id].createOrReplaceTempView("`" + dataset_id.replace("`", "``") + "`")
     summary = spark.createDataFrame(
@@ -329,37 +354,29 @@ def load_catalog(spark: SparkSession, base: str, run_id: int | None = None) -> D
 
 def store_snapshots(spark: SparkSession, rows: DataFrame, layout: LakeLayout, dataset_id: str) -> None:
     """Take ``rows``, which hold a load_date, into the lake as they are."""
-    load_id = f"load-{uuid.uuid4().hex}"
-    lake.append_load(rows, layout.dataset(dataset_id), load_id)
-    counts = rows.groupBy("load_date").count().collect()
-    lake.commit(spark, layout.manifest, load_id, None, [(dataset_id, r["load_date"], r["count"], 0, None, None) for r in counts])
+    load_id = lake.new_load_id()
+    lake.write_partitions(rows, layout.dataset(dataset_id), load_id)
+    counts = rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    lake.report(spark, layout, [(layout.domain, dataset_id, r.load_date, r.n, 0, None, load_id, False) for r in counts])
 
 
 def expire_partitions(spark: SparkSession, layout: LakeLayout, keep: int) -> DataFrame:
-    """Keep the newest ``keep`` load dates of every dataset and retire the rest.
+    """Keep the newest ``keep`` load dates of every dataset and take the rest out of the lake.
 
-    Readers no longer see a retired date. Its files are left for the owner of the storage to delete
-    (see ``retired_folders``). Running it again retires nothing.
+    Readers no longer see an expired date. Its files are left for the owner of the storage to delete
+    (see ``retired_folders``). Running it again expires nothing.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
-    current = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") != QUARANTINE)
-    dates = current.groupBy("dataset_id").agg(F.array_sort(F.collect_set("load_date")).alias("dates")).collect()
-    out, expired = [], []
-    for name, held in sorted(map(tuple, dates)):
-        kept = held[-keep:]
-        expired += [(name, date, 0, 0, None, None) for date in held[:-keep]]
-        out.append((name, len(kept), len(held) - len(kept), kept[0], kept[-1]))
-    lake.commit(spark, layout.manifest, f"retired-{uuid.uuid4().hex}", None, expired)
-    return spark.createDataFrame(
-        out, "dictionary string, n_kept bigint, n_removed bigint, oldest_kept date, newest_kept date"
+    current = lake.current_loads(spark, layout).where((F.col("domain") == layout.domain) & (F.col("dataset_id") != DOCUMENTS))
+    dates = current.groupBy("dataset_id").agg(F.array_sort(F.collect_set("load_date")).alias("dates"))
+    counted = dates.withColumn("oldest", F.get("dates", F.greatest(F.size("dates") - keep, F.lit(0)))).select(
+        F.col("dataset_id").alias("dictionary"),
+        F.least(F.size("dates"), F.lit(keep)).cast("long").alias("n_kept"),
+        F.greatest(F.size("dates") - keep, F.lit(0)).cast("long").alias("n_removed"),
+        F.col("oldest").alias("oldest_kept"), F.array_max("dates").alias("newest_kept"),
     )
-
-
-def retired_folders(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    """(folder) of every committed load and date that readers no longer follow."""
-    loads = lake.committed_loads(spark, layout.manifest).where("n_rows > 0")
-    keys = ["dataset_id", "load_date", "load_id"]
-    old = loads.select(*keys).join(lake.current_loads(spark, layout.manifest).select(*keys), keys, "left_anti")
-    parts = (F.lit(f"{lake.LOAD_COLUMN}="), F.col("load_id"), F.lit("/load_date="), F.col("load_date").cast("string"))
-    return old.select(F.concat(F.lit(layout.dataset("")), "dataset_id", F.lit("/"), *parts).alias("folder"))
+    out = stored(counted, "retention")
+    old = current.join(out.withColumnRenamed("dictionary", "dataset_id"), "dataset_id").where("load_date < oldest_kept")
+    lake.expire(spark, layout, old)
+    return out

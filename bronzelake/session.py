@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     # Feed attribute and column names are case-sensitive: attribute "K" must never fill column "k".
     "spark.sql.caseSensitive": "true",
-    # windows-1251 bodies are decoded with the JVM charset of that name.
+    # Bodies are decoded with any charset the JVM knows; bytes without a character are then looked for.
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
 }
 
 
@@ -38,19 +39,20 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the session's own checkpoint folder.
 
     On a cluster the setting must name shared storage (HDFS, S3A, ...). Only a local-mode session
-    without the setting gets a fresh private folder, which is then recorded in the session.
+    with neither gets a fresh private folder, which then is the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="bronzelake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bronzelake-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -80,7 +80,7 @@ def extract_rows(
     require_valid: bool = True,
     dataset_ids: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Rows of the kept blocks: doc_id, fetched_at, dataset_id, block_idx, row_idx, columns, row.
+    """Rows of the kept blocks: doc_id, url, fetched_at, dataset_id, block_idx, row_idx, columns, row.
 
     ``row`` holds one ``_<name>`` field per name; the caller masks it with ``columns`` so that
     an attribute a block did not declare reads as null. ``responses`` must hold one row per
@@ -94,9 +94,9 @@ def extract_rows(
     if dataset_ids is not None:
         wanted = list(dataset_ids)
         kept = F.filter(kept, lambda b: b["dataset_id"].isin(wanted))
-    blocks = parsed.select("doc_id", "fetched_at", "envelope", F.explode(kept).alias("b"))
+    blocks = parsed.select("doc_id", "url", "fetched_at", "envelope", F.explode(kept).alias("b"))
     rows = blocks.select(
-        "doc_id", "fetched_at", F.col("b.dataset_id").alias("dataset_id"), F.col("b.block_idx").alias("block_idx"),
+        "doc_id", "url", "fetched_at", F.col("b.dataset_id").alias("dataset_id"), F.col("b.block_idx").alias("block_idx"),
         unique_header(F.col("b.names")).alias("columns"),
         F.posexplode(rows_of_block(F.col("envelope"), F.col("b.block_idx"))).alias("row_idx", "row"),
     )

@@ -24,8 +24,10 @@ document.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,17 +50,21 @@ XML_OPTIONS = {
 DATASET_ID = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\z"
 # The partition column of the lake; a header may not declare it.
 RESERVED_COLUMN = "load_date"
-# The charset named by the XML declaration at the start of a body.
-_DECLARED_CHARSET = r"""^(?:\x{00EF}\x{00BB}\x{00BF})?\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
-# Further charsets that XML declarations name, one byte to a character.
-_SINGLE_BYTE_CHARSETS = (
-    "koi8-r", "koi8-u", "ibm866", "windows-1250", "windows-1252", "windows-1254",
-    "iso-8859-2", "iso-8859-5", "iso-8859-9", "iso-8859-15",
+# The charset named by the XML declaration at the start of a document.
+_DECLARED_CHARSET = r"""^\x{FEFF}?\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
+_UTF8_MARK = "\u00ef\u00bb\u00bf"  # the byte order mark, read byte by byte
+# What a document in UTF-16 starts with: a byte order mark, or "<" in two bytes.
+_WIDE_STARTS = ("FEFF", "FFFE", "003C", "3C00")
+_UTF_16 = r"^utf-?16"
+# The start tag of the root element, after declarations and comments, unless it also ends the element.
+_ROOT_START = (
+    r"""(?s)^(?:\s|\x{FEFF}|<\?.*?\?>|<!--.*?-->|<![A-Z][^>\[]*(?:\[.*?\])?[^>]*>)*+"""
+    r"""<([^\s/>!?]+)(?:\s+[^\s=>]+\s*=\s*(?:"[^">]*"|'[^'>]*'))*\s*>"""
 )
-# After the last closing tag: anything that is not white space, a comment or an instruction.
-_TRAILING_CONTENT = r"(?s)^[^>]*>(?:\s|<!--.*?-->|<\?.*?\?>)*+\S"
-# The name of the root element, after declarations and comments.
-_ROOT_NAME = r"(?s)^(?:\s|\x{FEFF}|<\?.*?\?>|<!--.*?-->|<![A-Z][^>\[]*(?:\[.*?\])?[^>]*>)*+<([^\s/>!?]+)"
+# The XML and document type declarations, which only stand before the root element.
+_DECLARATIONS = r"(?s)^\x{FEFF}?\s*(?:<\?xml\s.*?\?>)?(?:\s|<!--.*?-->)*(?:<!DOCTYPE[^>\[]*(?:\[.*?\])?[^>]*>)?"
+# Reads a document put inside another element: all elements and text found at its top.
+_TOP_LEVEL = "`*` array<string>, `#text` string, _corrupt_record string"
 # Placeholder row field when only the number of rows matters. No attribute can carry this name.
 _COUNT_ONLY = "#row"
 
@@ -93,41 +99,54 @@ def envelope_schema(row_names: Iterable[str] = ()) -> T.StructType:
 # Decoding
 # ---------------------------------------------------------------------------------------------
 
+def _starts_wide(body: Column) -> Column:
+    return F.hex(F.substring(body, 1, 2)).isin(*_WIDE_STARTS)
+
+
 def declared_charset(body: Column) -> Column:
-    """Lower-cased encoding of the XML declaration; utf-8 without one; null for a null body."""
-    start = F.decode(F.substring(body, 1, 512), "ISO-8859-1")
+    """Lower-cased encoding of the XML declaration; without one utf-8, or utf-16 if the bytes show it;
+    null for a null body."""
+
+    def as_bytes(part: Column) -> Column:
+        # In UTF-16, every second byte of the declaration is zero.
+        text = F.regexp_replace(F.decode(part, "ISO-8859-1"), "\\x{0000}|^\\x{00FE}\\x{00FF}|^\\x{00FF}\\x{00FE}", "")
+        return F.regexp_replace(text, "^" + _UTF8_MARK, "")
+
+    start = as_bytes(F.substring(body, 1, 1024))
     unfinished = start.contains("<?xml") & ~start.contains("?>")
-    head = F.when(unfinished, F.substring_index(F.decode(body, "ISO-8859-1"), "?>", 1)).otherwise(start)
+    head = F.when(unfinished, F.substring_index(as_bytes(body), "?>", 1)).otherwise(start)
     found = F.lower(F.regexp_extract(head, _DECLARED_CHARSET, 1))
-    return F.when(body.isNull(), F.lit(None).cast("string")).when(found == "", "utf-8").otherwise(found)
+    unnamed = F.when(_starts_wide(body), "utf-16").otherwise("utf-8")
+    return F.when(body.isNull(), F.lit(None).cast("string")).when(found == "", unnamed).otherwise(found)
+
+
+@lru_cache(maxsize=1)
+def _known_charsets() -> str:
+    """All charset names and aliases that executors can decode, lower-case, each between two spaces."""
+    charsets = SparkSession.active().sparkContext._jvm.java.nio.charset.Charset.availableCharsets().values()
+    names = {n for c in charsets for n in (c.name(), *c.aliases())}
+    return f" {' '.join(sorted(names)).lower()} "
 
 
 def decode_body(body: Column, charset: Column) -> tuple[Column, Column]:
     """(text, ok): the body decoded with its charset, and whether its bytes were valid in it.
 
-    UTF-8 is validated byte for byte; in windows-1251 only byte 0x98 is unassigned. In the other
-    single-byte charsets a byte without a character shows as the replacement character. A charset
-    outside the supported set is reported as not decodable.
+    UTF-8 is validated byte for byte. In any other charset, bytes without a character show as the
+    replacement character. A charset that is not known, or one that the bytes contradict (UTF-16 is
+    seen at the first character), is reported as not decodable.
     """
     as_utf8 = body.cast("string")
-    latin1 = F.decode(body, "ISO-8859-1")
-    single_byte = F.coalesce(*[F.when(charset == name, F.decode(body, name)) for name in _SINGLE_BYTE_CHARSETS])
-    ok = (
-        F.when(body.isNull(), F.lit(True))
-        .when(charset.isin("utf-8", "utf8"), F.is_valid_utf8(as_utf8))
-        .when(charset.isin("windows-1251", "cp1251"), ~latin1.contains("\u0098"))
-        .when(charset.isin("iso-8859-1", "latin1"), F.lit(True))
-        .when(charset.isin("us-ascii", "ascii"), ~latin1.rlike(r"[\x{0080}-\x{00FF}]"))
-        .when(charset.isin(*_SINGLE_BYTE_CHARSETS), ~single_byte.contains("\ufffd"))
-        .otherwise(F.lit(False))
-    )
-    text = (
-        F.when(~ok | body.isNull(), F.lit(None).cast("string"))
-        .when(charset.isin("utf-8", "utf8", "us-ascii", "ascii"), as_utf8)
-        .when(charset.isin("windows-1251", "cp1251"), F.decode(body, "windows-1251"))
-        .when(charset.isin(*_SINGLE_BYTE_CHARSETS), single_byte)
-        .otherwise(latin1)
+    is_utf8 = charset.isin("utf-8", "utf8")
+    known = F.lit(_known_charsets()).contains(F.concat(F.lit(" "), charset, F.lit(" ")))
+    fits = _starts_wide(body) == charset.rlike(_UTF_16)
+    # UTF-16 without a byte order mark is read in the order of its first character.
+    little_endian = (charset == "utf-16") & (F.hex(F.substring(body, 1, 2)) == "3C00")
+    name = F.when(little_endian, "utf-16le").otherwise(charset)
+    decoded = F.when(known & fits, F.call_function("decode", body, name))
+    ok = F.when(body.isNull() | (F.octet_length(body) == 0), F.lit(True)).when(is_utf8, F.is_valid_utf8(as_utf8) & fits).otherwise(
+        F.coalesce(~decoded.contains("\ufffd"), F.lit(False))
     )
+    text = F.when(ok & body.isNotNull(), F.when(is_utf8, as_utf8).otherwise(decoded))
     return text, ok
 
 
@@ -146,16 +165,22 @@ def parse(text: Column, row_names: Iterable[str] = ()) -> Column:
     return F.from_xml(text, envelope_schema(row_names), XML_OPTIONS)
 
 
-def has_trailing_content(text: Column) -> Column:
-    """Whether text, another element or an open comment follows the end of the document.
+def is_one_element(text: Column) -> Column:
+    """Whether a text that the XML reader accepts holds nothing beside its root element.
 
-    The XML reader stops at the end of the root element and accepts whatever follows. Not found are a
-    second root of the same name and content before a comment that holds a closing tag.
+    The reader stops at the end of the root element and accepts whatever follows. Where the root's end
+    tag occurs once, at the very end, nothing can follow. Other texts are read again inside an outer
+    element, which shows every element and text at their top level.
     """
-    tail = F.substring_index(text, "</", -1)
-    in_comment = tail.contains("-->") & ~tail.contains("<!--")
-    other_element = F.regexp_extract(tail, r"^([^\s>]+)", 1) != F.regexp_extract(text, _ROOT_NAME, 1)
-    return text.contains("</") & ~in_comment & (other_element | tail.rlike(_TRAILING_CONTENT))
+    root = F.regexp_extract(text, _ROOT_START, 1)
+    end = F.concat(F.lit("</"), root, F.lit(">"))
+    spaced = [text.contains(F.concat(F.lit("</"), root, F.lit(blank))) for blank in " \t\r\n"]
+    rest = F.rtrim(F.substr(text, F.instr(text, end)), F.lit(" \t\r\n"))
+    plain = (root != "") & (rest == end) & ~reduce(or_, spaced)
+    outer = F.concat(F.lit("<_>"), F.regexp_replace(text, _DECLARATIONS, ""), F.lit("</_>"))
+    top = F.from_xml(outer, F.lit(_TOP_LEVEL), XML_OPTIONS | {"wildcardColName": "*"})
+    alone = top[CORRUPT].isNull() & (F.size(top["*"]) == 1) & (F.trim(F.coalesce(top["#text"], F.lit(""))) == "")
+    return F.when(plain, F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
 
 
 def block_names(block: Column) -> Column:
@@ -189,7 +214,7 @@ def _block_summary(block: Column, idx: Column) -> Column:
     )
 
 
-def _reason(status: Column, body: Column, decoded_ok: Column, envelope: Column, blocks: Column) -> Column:
+def _reason(status: Column, body: Column, well_formed: Column, blocks: Column) -> Column:
     bad_id = F.exists(blocks, lambda b: b["dataset_id"].isNull() | ~b["dataset_id"].rlike(DATASET_ID))
     nameless = F.exists(blocks, lambda b: F.exists(b["names"], lambda n: n.isNull()))
     reserved = F.exists(
@@ -201,7 +226,7 @@ def _reason(status: Column, body: Column, decoded_ok: Column, envelope: Column,
     return (
         F.when(~is_ok_status(status), "status")
         .when(body.isNull() | (F.octet_length(body) == 0), "empty")
-        .when(~decoded_ok | envelope.isNull() | envelope[CORRUPT].isNotNull(), "malformed")
+        .when(~well_formed, "malformed")
         .when(bad_id, "dataset_id")
         .when(nameless, "column_name")
         .when(reserved, "reserved_column")
@@ -220,11 +245,11 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     # column: the optimizer inlines projected columns into filters pushed below them, which
     # would parse every document once per reference to a rule that reads the envelope.
     docs = with_text(spread_documents(responses))
-    docs = docs.withColumn("decoded_ok", F.col("decoded_ok") & ~F.coalesce(has_trailing_content(F.col("text")), F.lit(False)))
+    docs = docs.withColumn("_alone", is_one_element(F.col("text")))
     docs = docs.select("*", F.explode(F.array(parse(F.col("text"), row_names))).alias("envelope"))
     well_formed = (
         F.col("decoded_ok") & F.col("text").isNotNull() & (F.length("text") > 0)
-        & F.col("envelope").isNotNull() & F.col("envelope")[CORRUPT].isNull()
+        & F.col("envelope").isNotNull() & F.col("envelope")[CORRUPT].isNull() & F.col("_alone")
     )
     blocks = F.when(
         well_formed,
@@ -236,8 +261,8 @@ def parse_documents(responses: DataFrame, row_names: Sequence[str] = ()) -> Data
     return (
         docs.withColumn("well_formed", well_formed)
         .withColumn("blocks", blocks)
-        .withColumn("reason", _reason(F.col("status"), F.col("body"), F.col("decoded_ok"), F.col("envelope"), F.col("blocks")))
-        .drop("text")
+        .withColumn("reason", _reason(F.col("status"), F.col("body"), F.col("well_formed"), F.col("blocks")))
+        .drop("text", "_alone")
     )
 
 

@@ -1,50 +1,28 @@
 """Continuous lake mode: every micro-batch of landed responses adds to its fetch dates.
 
 A response belongs to the load date of its fetched_at however late it lands. Each micro-batch parses
-only documents that no earlier batch held and adds their rows to the lake as a load of its own, so the
-work grows with what lands, not with what a day already holds. The batch number is the load's slot: a
-batch repeated after a failure replaces its own rows. So after any sequence of batches, restarts
-included, each date holds what one batch ingest of all its documents would write.
-
-A lake address that a stream feeds should not also be loaded by batch jobs.
+only documents that the lake has not judged yet and adds their rows, so the work grows with what
+lands, not with what a day already holds. After any sequence of batches, restarts included, each date
+holds what one batch ingest of all its documents would write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from bronzelake.operators import lake
-from bronzelake.plans.lake import QUARANTINE, LakeLayout, load_documents
+from bronzelake.operators.lake import LakeLayout
+from bronzelake.plans.upkeep import add_new_documents
 from bronzelake.session import configure
 
-SEEN = "_seen"
-_SEEN_SCHEMA = "doc_id string, batch_id bigint, fetch_day date"
-
 
-def run_ingest(spark: SparkSession, stream: DataFrame, layout: LakeLayout, checkpoint: str) -> None:
+def run_ingest(stream: DataFrame, layout: LakeLayout, checkpoint: str) -> None:
     """Ingest all responses that ``stream`` has available; running it again resumes from ``checkpoint``."""
-    seen = f"{layout.root.rstrip('/')}/{SEEN}/{layout.source}/{layout.domain}"
-
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        session = configure(batch.sparkSession)
-        ids = batch.select("doc_id", F.lit(batch_id).cast("long").alias("batch_id"), F.to_date("fetched_at").alias("fetch_day"))
-        fresh = batch
-        if lake.exists(session, seen):
-            earlier = session.read.schema(_SEEN_SCHEMA).parquet(seen).where(F.col("batch_id") != batch_id)
-            known = earlier.join(ids.select("doc_id", "fetch_day").distinct(), ["doc_id", "fetch_day"], "left_semi")
-            fresh = batch.join(known.select("doc_id"), "doc_id", "left_anti")
-        load_documents(session, fresh, layout, slot=batch_id)
-        ids.distinct().write.mode("append").partitionBy("fetch_day").parquet(seen)
+
+    def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
+        add_new_documents(configure(batch.sparkSession), batch, layout)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(ingest_batch).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-
-
-def manifest(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    """Rows and documents of every dataset and date loaded so far; empty before the first batch lands."""
-    loads = lake.current_loads(spark, layout.manifest).where(F.col("dataset_id") != QUARANTINE)
-    return loads.groupBy("dataset_id", "load_date").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_docs").alias("n_docs"))

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from bronzelake.plans.lake import LakeLayout, build_catalog, load_documents, CatalogError
+from bronzelake.operators.lake import LakeLayout
+from bronzelake.plans.lake import build_catalog, load_documents, CatalogError
 from bronzelake.sources.datasets import document_index, extract_rows, one_response_per_doc, project_columns, unified_columns, winning_blocks
 from bronzelake.sources.envelope import parse_documents, with_text
 
@@ -172,6 +173,22 @@ def test_content_after_the_root_is_malformed(spark):
     assert got == {f"g{i}": None for i in range(len(good))} | {f"b{i}": "malformed" for i in range(len(bad))}
 
 
+def test_a_document_has_exactly_one_root(spark):
+    block = ROWS.format(1)
+    good = (f"<!-- a --><r>{block}</r>", f"<!DOCTYPE r><r>{block}</r >\n", f'<?xml version="1.0"?><r a="1>0">{block}</r>', "<r/>")
+    bad = (f"<r>{block}</r><r>{block}</r>", "<r/>junk", "<r/>junk</r>", f"<r>{block}</r>junk<!-- </r> -->", f"junk<r>{block}</r>")
+    docs = [(f"g{i}", 200, text) for i, text in enumerate(good)] + [(f"b{i}", 200, text) for i, text in enumerate(bad)]
+    assert reasons(spark, docs) == {f"g{i}": None for i in range(len(good))} | {f"b{i}": "malformed" for i in range(len(bad))}
+
+
+def test_utf_16_documents(spark):
+    text = "<?xml version='1.0' encoding='{}'?><r>" + ROWS.format("Рынок") + "</r>"
+    docs = [("marked", 200, text.format("UTF-16").encode("utf-16")), ("little", 200, text.format("utf-16le").encode("utf-16-le"))]
+    docs += [("wrong", 200, text.format("utf-8").encode("utf-16")), ("unknown", 200, text.format("no-such-charset").encode())]
+    assert reasons(spark, docs) == {"marked": None, "little": None, "wrong": "malformed", "unknown": "malformed"}
+    assert table(spark, docs[:2], "t")[1] == [("Рынок",), ("Рынок",)]
+
+
 def test_declared_charsets_and_long_declarations(spark):
     texts = {"koi8-r": "Рынок", "iso-8859-15": "10 €", "windows-1252": "“é”", "windows-1251": "Рынок"}
     docs = [

@@ -4,16 +4,8 @@ retention. All XML bodies here are made up for the test."""
 import datetime as dt
 
 from bronzelake.operators import lake, snapshots
-from bronzelake.plans.lake import (
-    QUARANTINE,
-    LakeLayout,
-    expire_partitions,
-    load_documents,
-    read_dataset,
-    resume_load,
-    retired_folders,
-    store_snapshots,
-)
+from bronzelake.operators.lake import LakeLayout, read_dataset, retired_folders
+from bronzelake.plans.lake import expire_partitions, load_documents, quarantined, resume_load, store_snapshots
 from bronzelake.sources.bronze import read_bronze_range
 from test_envelope import responses
 
@@ -42,7 +34,8 @@ def test_snapshot_sequence(spark, scratch):
     assert got == [(d1, "1", None), (d1, "2", None), (d1, "3", None), (d2, "2", "w2"), (d2, "4", "w4")]
     as_of = snapshots.as_of(bronze, "2024-01-05")
     assert sorted(r.k for r in as_of.collect()) == ["2", "4"]
-    assert [r.folder.split("/")[-1] for r in retired_folders(spark, layout).collect()] == ["load_date=2024-01-02"]
+    retired = {r.folder.removeprefix(layout.dataset("items") + "/").split("/")[0] for r in retired_folders(spark, layout).where("folder like '%items%'").collect()}
+    assert retired == {"load_date=2024-01-02"}
 
 
 def test_reading_a_range_of_dates(spark, scratch):
@@ -60,15 +53,15 @@ def test_resume_finishes_a_stopped_load(spark, scratch):
     b = '<r><data id="b"><metadata><columns><column name="y"/></columns></metadata><rows><row y="1"/><row y="2"/></rows></data></r>'
     feed = responses(spark, [("d1", 200, a), ("d2", 200, b)], when)
     layout = LakeLayout(scratch)
-    load_documents(spark, feed, layout, datasets=["a"])
-    first = {r.load_id for r in lake.current_loads(spark, layout.manifest).where("dataset_id = 'a'").collect()}
+    load_documents(spark, feed, layout, only={("a", day)})
+    first = {r.load_id for r in lake.current_loads(spark, layout).where("dataset_id = 'a'").collect()}
     # Rows of b without a manifest row, as a stopped write leaves them.
     half = spark.createDataFrame([("1", day)], "y string, load_date date")
-    lake.append_load(half, layout.dataset("b"), "load-stopped")
+    lake.write_partitions(half, layout.dataset("b"), lake.new_load_id())
     manifest = sorted((r.dataset_id, r.n_rows) for r in resume_load(spark, feed, layout, day).collect())
     assert manifest == [("a", 2), ("b", 2)]
     assert sorted(r.y for r in read_dataset(spark, layout, "b").collect()) == ["1", "2"]
-    assert {r.load_id for r in lake.current_loads(spark, layout.manifest).where("dataset_id = 'a'").collect()} == first
+    assert {r.load_id for r in lake.current_loads(spark, layout).where("dataset_id = 'a'").collect()} == first
     # The same number of rows with another value is not the same content.
     changed = responses(spark, [("d1", 200, a.replace('x="1"', 'x="9"')), ("d2", 200, b)], when)
     resume_load(spark, changed, layout, day)
@@ -80,11 +73,11 @@ def test_a_clean_reload_empties_the_quarantine(spark, scratch):
     when = dt.datetime.combine(day, dt.time(8))
     other = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(8))
     load_documents(spark, responses(spark, [("d0", 200, _doc(["1"]))], other), layout)
-    assert read_dataset(spark, layout, QUARANTINE).count() == 0
+    assert quarantined(spark, layout).count() == 0
     load_documents(spark, responses(spark, [("d1", 500, _doc(["1"]))], when), layout)
-    assert [r.doc_id for r in read_dataset(spark, layout, QUARANTINE).collect()] == ["d1"]
+    assert [r.doc_id for r in quarantined(spark, layout).collect()] == ["d1"]
     load_documents(spark, responses(spark, [("d1", 200, _doc(["1"]))], when), layout)
-    assert read_dataset(spark, layout, QUARANTINE).count() == 0
+    assert quarantined(spark, layout).count() == 0
 
 
 def test_expire_keeps_newest_partitions(spark, scratch):
