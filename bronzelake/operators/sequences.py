@@ -60,3 +60,23 @@ def latest_before(
     buckets = both.groupBy(*keys, "_bucket").agg(F.max("_event").alias("_last")).withColumn("_carried", F.max("_last").over(earlier))
     joined = both.where("_asked").join(buckets.drop("_last"), [*keys, "_bucket"], "left")
     return joined.select(*df.columns, F.coalesce("_found", "_carried")[value].alias(value))
+
+
+def numbered(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column | str], out: str) -> DataFrame:
+    """Add ``out``: the place of each row among those with equal ``keys`` in ``order``, from 1.
+
+    ``bucket`` must be monotone in ``order``. Rows are sorted within their bucket only; a key's buckets
+    then get the number of rows before them. Null keys are a key of their own.
+    """
+    df = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_bucket").alias("_of"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")
+    )
+    same = F.col("_bucket").eqNullSafe(F.col("_of"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    placed = df.withColumn(out, F.row_number().over(inner).cast("long")).join(sizes, same)
+    return placed.withColumn(out, F.col(out) + F.col("_before")).drop("_bucket", "_of", "_before", *[f"_key_{k}" for k in keys])
