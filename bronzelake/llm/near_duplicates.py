@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzelake.llm.words import mix, shingle_sets
+from bronzelake.llm.words import in_slices, mix, shingle_sets
 from bronzelake.operators.components import smallest_reachable
 from bronzelake.operators.durable import stored
 
@@ -46,7 +46,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seeds = np.arange(1, n_hashes + 1, dtype=np.uint64)
     factors, shifts = mix(seeds) | np.uint64(1), mix(seeds + np.uint64(7919))
     weights = mix(np.arange(1, MINHASHES_PER_HALF + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
+    for batch in in_slices(batches, "text"):
         sizes, nodes, halves = [], [], []
         for shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             sizes.append(len(shingles))
@@ -76,7 +76,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the similarity."""
-    for batch in batches:
+    for batch in in_slices(batches, "text_a", "text_b"):
         left = shingle_sets(batch.column("text_a"), SHINGLE_WORDS)
         right = shingle_sets(batch.column("text_b"), SHINGLE_WORDS)
         keep = []

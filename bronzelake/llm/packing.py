@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from bronzelake.llm.words import find_words
+from bronzelake.llm.words import Words, find_words, in_slices
 from bronzelake.operators.durable import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
+# Words and pieces of words that a worker remembers; a word takes about 50 bytes, a piece about 200.
 _REMEMBERED_WORDS = 1_500_000
-_DOCUMENTS = 1024  # tokenized at a time
+_REMEMBERED_PIECES = 100_000
 # How the vocabulary splits lower-case words of ASCII characters and western European letters.
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 _PLAIN_WORD = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
@@ -65,31 +66,41 @@ class _WordIds:
 
     def forget(self) -> None:
         self.pieces = _PieceIds(self.tokenizer)
-        self.numbers: dict[int, int] = {}
+        # Sorted hashes of the words, and where the ids of each lie.
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _learn(self, key: int, word: str) -> int:
+    def _learn(self, word: str) -> None:
         if _PLAIN_WORD.fullmatch(word):
             self.ids.frombytes(b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower()))))
         else:
             self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self.ends.append(len(self.ids))
-        self.numbers[key] = number = len(self.numbers)
-        return number
+
+    def _numbers_of(self, words: Words) -> np.ndarray:
+        """The number of each word; new ones are learned."""
+        hashes, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        new, numbers = np.flatnonzero(~known), np.empty(len(hashes), np.int32)
+        numbers[known] = self.numbers[at[known]]
+        numbers[new] = len(self.hashes) + np.arange(len(new))
+        data = words.data.tobytes()
+        for begin, end in zip(words.begins[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True):
+            self._learn(data[begin:end].decode())
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.numbers = np.insert(self.numbers, at[new], numbers[new])
+        return numbers[inverse]
 
     def of_texts(self, texts: pa.Array) -> list[bytes]:
-        if len(self.numbers) > _REMEMBERED_WORDS:
+        if len(self.hashes) > _REMEMBERED_WORDS:
             self.forget()
+        if len(self.pieces) > _REMEMBERED_PIECES:
+            self.pieces.clear()
         words = find_words(texts)
-        keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        data, known = words.data.tobytes(), self.numbers.get
-        numbers = [
-            self._learn(key, data[begin:end].decode()) if (number := known(key)) is None else number
-            for key, begin, end in zip(
-                keys.tolist(), words.begins[first].tolist(), words.ends[first].tolist(), strict=True
-            )
-        ]
-        of_word = np.array(numbers, np.int64)[inverse]
+        of_word = self._numbers_of(words)
         ends = np.frombuffer(self.ends, np.int64)
         begins, sizes = ends[of_word], ends[of_word + 1] - ends[of_word]
         total = np.concatenate(([0], np.cumsum(sizes)))
@@ -118,22 +129,20 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(vocabulary)
         part, seen = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, _DOCUMENTS):
-                piece = batch.slice(at, _DOCUMENTS)
-                ids = [x + end for x in words.of_texts(piece.column("text"))]
-                sizes = np.array([len(x) // _BYTES_PER_ID for x in ids], dtype=np.int64)
-                before = seen + np.cumsum(sizes) - sizes
-                seen += int(sizes.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column("doc_id"),
-                        pa.array(ids, pa.binary()),
-                        pa.array([part] * len(ids), pa.int32()),
-                        pa.array(before),
-                    ],
-                    names=["doc_id", "ids", "part", "before"],
-                )
+        for piece in in_slices(batches, "text"):
+            ids = [x + end for x in words.of_texts(piece.column("text"))]
+            sizes = np.array([len(x) // _BYTES_PER_ID for x in ids], dtype=np.int64)
+            before = seen + np.cumsum(sizes) - sizes
+            seen += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column("doc_id"),
+                    pa.array(ids, pa.binary()),
+                    pa.array([part] * len(ids), pa.int32()),
+                    pa.array(before),
+                ],
+                names=["doc_id", "ids", "part", "before"],
+            )
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return columns.mapInArrow(run, "doc_id long, ids binary, part int, before long")

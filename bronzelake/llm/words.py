@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BLOCK = 1 << 19
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
@@ -67,6 +68,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces whose texts in ``columns`` hold about SLICE_BYTES together, to keep the arrays
+    made from them small. A longer text is a piece of its own."""
+    for batch in filter(len, batches):
+        sizes = sum(np.diff(text_bytes(batch.column(c))[1]) for c in columns)
+        piece = (np.cumsum(sizes) - 1) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(piece, prepend=-2))
+        for begin, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows], strict=True):
+            yield batch.slice(begin, end - begin)
+
+
 class Words(NamedTuple):
     """All words of a text column in order."""
 
