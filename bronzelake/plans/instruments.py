@@ -14,6 +14,7 @@ from bronzelake.functions.casting import flag_is_true, strict_date, strict_doubl
 from bronzelake.functions.text import strip_white_space
 from bronzelake.operators import snapshots
 from bronzelake.operators.components import connected_components
+from bronzelake.operators.durable import stored
 from bronzelake.session import checkpoint_root, configure
 from bronzelake.sources.envelope import ATTRIBUTE, last_block_with_id, parse_documents, rows_of_block
 from bronzelake.sources.feed import read_feed, with_url_parts
@@ -25,7 +26,7 @@ INDEX_ATTRIBUTES = ("SECID", "SHORTNAME", "FROM", "TILL")
 DESCRIPTION_ATTRIBUTES = ("name", "value")
 
 
-def newest_pages(
+def valid_pages(
     feed: DataFrame,
     endpoint: str,
     dataset_id: str,
@@ -33,9 +34,8 @@ def newest_pages(
     no_query: bool,
     require_rows: bool,
 ) -> DataFrame:
-    """Per secid, the newest valid page of an endpoint and the rows of its last ``dataset_id``
-    block: (secid, doc_id, as_of, rows). With ``require_rows`` only pages whose block has rows
-    compete; otherwise the newest page wins and may contribute no rows."""
+    """Valid pages of an endpoint with the rows of their last ``dataset_id`` block: (secid, doc_id,
+    fetched_at, rows). With ``require_rows`` only pages whose block has rows; otherwise rows may be null."""
     pages = with_url_parts(feed.select("doc_id", "run_id", "url", "status", "fetched_at", "landed_at", "body"))
     pages = pages.where(F.col("endpoint") == endpoint)
     if no_query:
@@ -45,7 +45,20 @@ def newest_pages(
     if require_rows:
         docs = docs.where(F.col("_blk").isNotNull())
     rows = F.when(F.col("_blk").isNotNull(), rows_of_block(F.col("envelope"), F.col("_blk.block_idx")))
-    page = F.struct(F.col("doc_id"), F.col("fetched_at"), rows.alias("rows"))
+    return docs.select("secid", "doc_id", "fetched_at", rows.alias("rows"))
+
+
+def newest_pages(
+    feed: DataFrame,
+    endpoint: str,
+    dataset_id: str,
+    row_names: tuple[str, ...],
+    no_query: bool,
+    require_rows: bool,
+) -> DataFrame:
+    """Per secid, the newest of the ``valid_pages``: (secid, doc_id, as_of, rows)."""
+    docs = valid_pages(feed, endpoint, dataset_id, row_names, no_query, require_rows)
+    page = F.struct("doc_id", "fetched_at", "rows")
     newest = docs.groupBy("secid").agg(F.max_by(page, F.struct("fetched_at", "doc_id")).alias("p"))
     return newest.select("secid", F.col("p.doc_id").alias("doc_id"), F.col("p.fetched_at").alias("as_of"), F.col("p.rows").alias("rows"))
 
@@ -269,6 +282,47 @@ GROUP BY ROLLUP (trade_engine_name, security_group_name)
 """
 
 
+def _first_match(spark: SparkSession, base: str, table: str, key: str, *values: str) -> DataFrame:
+    """(key, values) of a dictionary's newest snapshot. Of several rows with a key the first counts, in
+    the order of all columns from left to right, nulls first."""
+    newest = snapshots.latest(read_table(spark, base, table)).where(F.col(key).isNotNull())
+    first = newest.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*newest.columns)).alias("_row"))
+    return first.select("_key", *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def publish_security_master(spark: SparkSession, base: str) -> DataFrame:
+    """Write one row per listed instrument with its type, group, board, market and engine spelled out and
+    what the feed says about it; values without a match are null, counts 0. Returns the table as written."""
+    configure(spark)
+    listing = read_table(spark, base, "securities").select(
+        "secid", "shortname", "isin", "security_type", "security_group", "primary_boardid"
+    )
+    boards = _first_match(spark, base, "board_snapshots", "boardid", "board_title", "market_id", "engine_id")
+    lookups = [
+        ("security_type", _first_match(spark, base, "securitytype_snapshots", "security_type_name", "security_type_title")),
+        ("security_group", _first_match(spark, base, "securitygroup_snapshots", "name", "title").withColumnRenamed("title", "group_title")),
+        ("primary_boardid", boards),
+        ("market_id", _first_match(spark, base, "market_snapshots", "id", "market_title")),
+        ("engine_id", _first_match(spark, base, "engine_snapshots", "id", "title").withColumnRenamed("title", "engine_title")),
+    ]
+    for column, matches in lookups:
+        listing = listing.join(matches, F.col(column) == F.col("_key"), "left").drop("_key")
+    feed = read_feed(spark, base)
+    facts = security_description_latest(spark, base).select("secid", "facevalue", "list_level")
+    n_boards = _security_boards(feed).groupBy("secid").agg(F.count(F.lit(1)).alias("n_boards"))
+    n_indices = _index_membership(feed).groupBy("secid").agg(F.count_distinct("index_secid").alias("n_indices"))
+    for pages in (facts, n_boards, n_indices):
+        listing = listing.join(pages, "secid", "left")
+    return stored(
+        listing.select(
+            "secid", "shortname", "isin", F.col("security_type_title").alias("type_title"), "group_title", "board_title",
+            "market_title", "engine_title", "facevalue", "list_level",
+            *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_boards", "n_indices")],
+        ),
+        "security-master",
+    )
+
+
 # Size of the distinct-value sketches, as a power of two: exact up to that many values, within 1% beyond.
 SKETCH_LOG_SIZE = 14
 

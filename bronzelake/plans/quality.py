@@ -8,8 +8,9 @@ report, whatever the number of columns, instead of one aggregate per column.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bronzelake.functions.casting import is_int_text
@@ -272,3 +273,41 @@ def denormalized_mismatches(spark: SparkSession, base: str) -> DataFrame:
         )
 
     return check("markets", "market_snapshots").unionByName(check("securitytypes", "securitytype_snapshots")).distinct()
+
+
+def stale_dictionaries(spark: SparkSession, base: str) -> DataFrame:
+    """Per dictionary, the days since the distinct rows of its snapshots last changed.
+
+    Successive snapshots are compared on the columns that both dates publish (a column that is null in
+    every row was not published). Today is the newest load date of any dictionary.
+    """
+    configure(spark)
+    per_table = [_last_change(read_table(spark, base, d.table), d.name) for d in DICTIONARIES]
+    found = reduce(DataFrame.unionByName, per_table)
+    today = found.agg(F.max("newest_load_date").alias("today"))
+    return found.join(F.broadcast(today)).select(
+        "dictionary", "newest_load_date", "last_changed_on", F.date_diff("today", "last_changed_on").alias("days_unchanged")
+    )
+
+
+def _last_change(table: DataFrame, name: str) -> DataFrame:
+    """(dictionary, newest_load_date, last_changed_on) of one snapshot table; no row if it is empty."""
+    columns = value_columns(table)
+    # One row per date: the columns it publishes, and those of the dates before and after it.
+    dates = table.groupBy("load_date").agg(F.array(*[F.max(F.col(c).isNotNull()) for c in columns]).alias("own"))
+    order = Window.orderBy("load_date")
+    dates = dates.withColumns({
+        "next": F.lead("load_date").over(order), "before": F.lag("own").over(order), "after": F.lead("own").over(order),
+    })
+    both = lambda other: F.zip_with("own", other, lambda a, b: a & b)
+    sides = F.array(
+        F.struct(F.col("load_date").alias("pair"), F.lit(1).alias("side"), both("before").alias("compared")),
+        F.struct(F.col("next").alias("pair"), F.lit(2).alias("side"), both("after").alias("compared")),
+    )
+    dates = dates.select("load_date", F.inline(F.filter(sides, lambda s: s["compared"].isNotNull())))
+    values = F.zip_with(F.array(*columns), "compared", lambda value, compared: F.when(compared, value))
+    rows = table.join(F.broadcast(dates), "load_date").groupBy("pair", values.alias("row")).agg(F.sum_distinct("side").alias("sides"))
+    changed = rows.where("sides != 3").agg(F.max("pair").alias("changed"))
+    return table.agg(F.min("load_date").alias("first"), F.max("load_date").alias("newest_load_date")).join(F.broadcast(changed)).where(
+        "first is not null"
+    ).select(F.lit(name).alias("dictionary"), "newest_load_date", F.coalesce("changed", "first").alias("last_changed_on"))

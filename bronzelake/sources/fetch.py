@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzelake.functions.urls import is_ok_status
+from bronzelake.operators.lake import exists
 
 # A transport maps a URL to (status, content_type, body).
 Transport = Callable[[str], tuple[int, str | None, bytes | None]]
@@ -79,3 +80,31 @@ def land(responses: DataFrame, path: str, strict: bool = True) -> DataFrame:
         if examples := failed.limit(5).collect():
             raise FetchError("failed requests, among them: " + ", ".join(f"{r['url']} ({r['status'] or 'no answer'})" for r in examples))
     return landed
+
+
+def fetch_missing(urls: DataFrame, transport: Transport, path: str, run_id: int) -> DataFrame:
+    """Land an answer for each distinct URL that the folder ``path`` holds none for; return all that it holds.
+
+    A run that was stopped or left requests unanswered can be repeated: it asks only for what is missing.
+    """
+    spark = urls.sparkSession
+    wanted = urls.select("url").distinct()
+    if exists(spark, path):
+        answered = spark.read.schema(RESPONSE_SCHEMA).parquet(path).where("status is not null")
+        wanted = wanted.join(answered.select("url"), "url", "left_anti")
+    fetch(wanted, transport, run_id).write.mode("append").parquet(path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+
+
+def outcomes(landed: DataFrame) -> DataFrame:
+    """(url, outcome, status, n_bytes): how the request for each URL ended. An answer counts before any
+    request that got none; of several answers the newest."""
+    newest = landed.groupBy("url").agg(
+        F.max_by(
+            F.struct("status", F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("n_bytes")),
+            F.struct(F.col("status").isNotNull(), "fetched_at", "doc_id"),
+        ).alias("last")
+    )
+    status = F.col("last.status")
+    outcome = F.when(status.isNull(), "no_answer").when(status.between(400, 599), "http_error").otherwise("ok")
+    return newest.select("url", outcome.alias("outcome"), status.alias("status"), F.when(status.isNotNull(), F.col("last.n_bytes")).alias("n_bytes"))
