@@ -1,15 +1,18 @@
 """Score texts with a class-based bigram model: classes follow each other, words come from classes.
 
 Exchange clustering assigns words to CLASSES classes so that the classes of neighbouring words
-predict each other best. A text's probability is, word by word, that of the class given the last
-word's class times that of the word within its class. Both are smoothed by adding one.
-
-Every word has a class. The most frequent words are clustered one by one; all others are clustered in
-groups of equal last letters, which carry language and inflection. So the clustering works on a table
-of ITEMS² neighbour counts whatever the size of the vocabulary.
-
-Word counts are exact for the whole vocabulary. Tasks hold the counts of the COMMON_WORDS most
-frequent words at most; all rarer words of a text are looked up by a join with the full counts.
+predict each other best. A text's probability is, word by word, that of the class given the word
+before times that of the word within its class.
+
+1. A start is made from the most frequent words, exchanged one by one, and from groups of all others
+   by their last letters, which carry language and inflection.
+2. Then every word of the corpus is clustered: Spark counts the classes around each word, and each
+   word moves to the class that makes its own surroundings most likely. This is repeated with the
+   classes that it gave.
+
+Counts and classes of all words stay in Spark. Tasks hold those of the COMMON_WORDS most frequent
+words at most; rarer words of a text are looked up by a join. What comes before a word is known to a
+task without a join: a rarer word stands there for its group of last letters.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzelake.llm.words import Words, find_words
+from bronzelake.llm.words import Words, find_words, in_slices
 from bronzelake.operators.durable import stored
 
 CLASSES = 64
@@ -32,6 +35,7 @@ ENDINGS = 256
 ITEMS = FREQUENT + 1 + ENDINGS  # with one item for the end of a text
 COMMON_WORDS = 200_000
 EXCHANGE_ROUNDS = 8
+PASSES = 2  # over the corpus, each moving every word to its best class
 _END = FREQUENT  # its item; the hash 0 stands for it among words
 _DOCUMENTS = 1024
 
@@ -83,6 +87,20 @@ class Vocabulary(NamedTuple):
         return np.where(known, own, _END + 1 + _endings(words))
 
 
+class Contexts(NamedTuple):
+    """The class that stands for each word when it comes before or after another."""
+
+    common: np.ndarray
+    classes: np.ndarray  # of common words
+    endings: np.ndarray  # of all others, by their last letters
+    end: int
+
+    def of(self, words: Words) -> np.ndarray:
+        found, known = _look_up(self.common, words.hashes)
+        own = self.classes[found] if len(self.common) else np.zeros(len(found), np.int64)
+        return np.where(known, own, self.endings[_endings(words)])
+
+
 def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each key in the sorted ``table`` and whether it is there."""
     if not len(table):
@@ -176,22 +194,99 @@ def exchange(follows: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGE
 
 
 class ClassModel(NamedTuple):
-    """Class of each item, log10 probability of a class after another, log10 size of each class."""
+    """Log10 probability of a class after a context, and log10 size of each class."""
 
-    classes: np.ndarray
     transitions: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, between: np.ndarray, sizes: np.ndarray) -> ClassModel:
+        """From how often each class follows each context. The more classes follow a context, the more is
+        kept for those that did not (Witten-Bell). A class's size counts its tokens, its distinct words and
+        one word that was never seen."""
+        share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
+        kinds = np.maximum((between > 0).sum(axis=1, keepdims=True), 1)
+        transitions = (between + kinds * share) / (between.sum(axis=1, keepdims=True) + kinds)
+        return cls(np.log10(transitions), np.log10(sizes + 1))
+
 
-def _fitted(follows: np.ndarray, totals: np.ndarray, distinct: np.ndarray) -> ClassModel:
+def _started(follows: np.ndarray, vocabulary: Vocabulary) -> tuple[Contexts, ClassModel]:
+    """Classes of the frequent words and of the groups of all others."""
     classes = exchange(follows)
     member = np.eye(CLASSES)[classes]
-    between = member.T @ follows @ member
-    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    transitions = (between + share) / (between.sum(axis=1, keepdims=True) + 1)
-    # A class also holds one word that was never seen, as the whole vocabulary does.
-    sizes = member.T @ totals + member.T @ distinct + 1
-    return ClassModel(classes, np.log10(transitions), np.log10(sizes))
+    common = np.full(len(vocabulary.common), -1)
+    common[np.searchsorted(vocabulary.common, vocabulary.frequent)] = classes[vocabulary.frequent_items]
+    own = common >= 0
+    contexts = Contexts(vocabulary.common[own], common[own], classes[_END + 1 :], int(classes[_END]))
+    return contexts, ClassModel.of(member.T @ follows @ member, member.T @ follows.sum(axis=0))
+
+
+def _surroundings(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """(word, around): for each word how often each class comes before it, then after it."""
+    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts = shared.value
+        for batch in in_slices(batches, "text"):
+            words = find_words(batch.column("text"))
+            own, _ = _with_ends(contexts.of(words), words.bounds, contexts.end)
+            hashes, _ = _with_ends(words.hashes, words.bounds, 0)
+            before, after = np.insert(own, 0, contexts.end)[:-1], np.append(own, contexts.end)[1:]
+            found, place = np.unique(hashes, return_inverse=True)
+            cells = np.concatenate((place * 2 * CLASSES + before, (place * 2 * CLASSES + CLASSES + after)[hashes != 0]))
+            cells, n = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_pydict({
+                "word": found[cells // (2 * CLASSES)].view(np.int64), "side": (cells % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64),
+            })
+
+    counted = texts.select("text").mapInArrow(count, "word long, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
+    # At most two counts for each class.
+    return counted.groupBy("word").agg(F.collect_list("side").alias("sides"), F.collect_list("n").alias("counts"))
+
+
+def _moved(around: DataFrame, model: ClassModel) -> DataFrame:
+    """(word, class, before): the class in which each word's surroundings are most likely, and how often
+    each class came before it."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            sides, counts = batch.column("sides"), batch.column("counts")
+            row = np.repeat(np.arange(batch.num_rows), np.diff(sides.offsets.to_numpy()))
+            table = np.zeros((batch.num_rows, 2 * CLASSES))
+            table[row, sides.flatten().to_numpy()] = counts.flatten().to_numpy()
+            before, after = table[:, :CLASSES], table[:, CLASSES:]
+            likely = before @ model.transitions + after @ model.transitions.T - before.sum(axis=1, keepdims=True) * model.sizes
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(likely.argmax(axis=1).astype(np.int32)), pa.array(list(before.astype(np.int64)), pa.list_(pa.int64()))],
+                names=["word", "class", "before"],
+            )
+
+    return around.mapInArrow(move, "word long, class int, before array<long>")
+
+
+def _clustered(texts: DataFrame, vocabulary: Vocabulary, least: int) -> tuple[DataFrame, Contexts, ClassModel, np.ndarray]:
+    """(word, class, n) of every word, the contexts that the model's transitions are counted from, the
+    model, and the classes of the common words."""
+    contexts, model = _started(_neighbours(texts, vocabulary), vocabulary)
+    common = None
+    for _ in range(PASSES):
+        if common is not None:
+            contexts = contexts._replace(common=vocabulary.common, classes=common, end=end)
+        words = stored(_moved(_surroundings(texts, contexts), model), "classes").withColumn(
+            "n", F.aggregate("before", F.lit(0).cast("long"), lambda a, b: a + b)
+        )
+        between, sizes = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+        pairs = words.select("class", F.posexplode("before").alias("context", "times")).groupBy("context", "class")
+        for r in pairs.agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+            between[r["context"], r["class"]] = r["n"]
+            sizes[r["class"]] = r["words"]  # the same for every context
+        model = ClassModel.of(between, sizes + between.sum(axis=0))
+        table = words.where((F.col("n") >= least) | (F.col("word") == 0)).select("word", "class").toArrow()
+        hashes, classes = table.column("word").to_numpy().view(np.uint64), table.column("class").to_numpy().astype(np.int64)
+        end = int(classes[hashes == 0][0]) if (hashes == 0).any() else 0
+        order = np.argsort(hashes[hashes != 0])
+        common = classes[hashes != 0][order]
+    return words.select("word", "class", "n"), contexts, model, np.append(common, end)
 
 
 def scored(docs: DataFrame, learn: Column) -> DataFrame:
@@ -206,38 +301,36 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     texts = docs.where("learned")
     counts = stored(_word_counts(texts), "word-counts")
     vocabulary, least = _vocabulary(counts)
-    frequent = counts.sparkSession.createDataFrame(
-        pa.table({"word": vocabulary.frequent.view(np.int64), "item": vocabulary.frequent_items.astype(np.int64)})
-    )
-    item = F.when(F.col("word") == 0, _END).otherwise(F.coalesce("item", F.col("ending") + _END + 1))
-    per_item = counts.join(F.broadcast(frequent), "word", "left").groupBy(item.alias("item")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")
-    ).toArrow()
-    totals, distinct = np.zeros(ITEMS), np.zeros(ITEMS)
-    totals[per_item.column("item").to_numpy()] = per_item.column("n").to_numpy()
-    distinct[per_item.column("item").to_numpy()] = per_item.column("words").to_numpy()
-    model = _fitted(_neighbours(texts, vocabulary), totals, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, totals[_END]))
+    words, contexts, model, classes = _clustered(texts, vocabulary, least)
+    totals = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"), F.max(F.when(F.col("word") == 0, F.col("n"))).alias("ends")).first()
+    n_tokens, n_words, n_ends = totals.n or 0, totals.words, totals.ends or 0
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, contexts, model, classes))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model, ends = shared.value
+        vocabulary, contexts, model, classes = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in _slices(batches):
+        for batch in in_slices(batches, "text"):
             words = find_words(batch.column("text"))
-            items, begins = _with_ends(vocabulary.items(words), words.bounds, _END)
-            own = model.classes[items]
-            last = np.insert(own, 0, 0)[:-1]
-            last[begins[:-1]] = model.classes[_END]
             found, common = _look_up(vocabulary.common, words.hashes)
-            n = np.where(common, vocabulary.counts[found] if len(vocabulary.counts) else 0, 0)
-            n, _ = _with_ends(n, words.bounds, int(ends))
+            context, begins = _with_ends(contexts.of(words), words.bounds, contexts.end)
+            last = np.insert(context, 0, contexts.end)[:-1]
+            known, _ = _with_ends(common, words.bounds, True)
+            own, _ = _with_ends(np.where(common, classes[found], 0), words.bounds, classes[-1])
+            n, _ = _with_ends(np.where(common, vocabulary.counts[found] if len(vocabulary.counts) else 0, 0), words.bounds, n_ends)
             sums = lambda x: np.add.reduceat(x, begins[:-1]) if len(x) else x
-            rare = [words.hashes[a:b][~common[a:b]].view(np.int64) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            rare = np.flatnonzero(~known)
+            hashes, _ = _with_ends(words.hashes, words.bounds, 0)
+            guess, _ = _with_ends(contexts.endings[_endings(words)] if len(words.hashes) else np.zeros(0, np.int64), words.bounds, 0)
+            missing = pa.StructArray.from_arrays(
+                [pa.array(hashes[rare].view(np.int64)), pa.array(last[rare].astype(np.int32)), pa.array(guess[rare].astype(np.int32))],
+                ["word", "context", "guess"],
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row + np.arange(batch.num_rows)), batch.column("doc_id"), batch.column("learned"),
                     pa.array(np.diff(begins)), pa.array(sums((n > 0).astype(np.int64))), pa.array(sums(np.log10(n + 1))),
-                    pa.array(sums(model.transitions[last, own] - model.sizes[own])), pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(sums(np.where(known, model.transitions[last, own] - model.sizes[own], 0.0))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, begins).astype(np.int32)), missing),
                 ],
                 names=["row", "doc_id", "learned", "n_tokens", "known", "emitted", "classes", "rare"],
             )
@@ -246,19 +339,25 @@ def scored(docs: DataFrame, learn: Column) -> DataFrame:
     rows = stored(
         docs.mapInArrow(
             score,
-            "row long, doc_id long, learned boolean, n_tokens long, known long, emitted double, classes double, rare array<long>",
+            "row long, doc_id long, learned boolean, n_tokens long, known long, emitted double, classes double, "
+            "rare array<struct<word: long, context: int, guess: int>>",
         ),
         "scores",
     )
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least).select("word", "n"), "word")
-    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_emitted"))
-    emitted = F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))
-    n_tokens, n_words = int(totals.sum()), int(distinct.sum())
+    cells = [(i, j, float(model.transitions[i, j] - model.sizes[j])) for i in range(CLASSES) for j in range(CLASSES)]
+    costs = rows.sparkSession.createDataFrame(cells, "context int, class int, moved double")
+    rare = rows.select("row", F.inline("rare")).join(words.where(F.col("n") < least), "word", "left")
+    rare = rare.withColumn("class", F.coalesce("class", "guess")).join(F.broadcast(costs), ["context", "class"])
+    rare = rare.groupBy("row").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_emitted"), F.sum("moved").alias("moved")
+    )
+    none = F.lit(0.0)
+    emitted = F.col("emitted") + F.coalesce("rare_emitted", none)
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", "learned", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (emitted - F.col("n_tokens") * float(np.log10(n_tokens + n_words + 1))).alias("base_score"),
-        (emitted + F.col("classes")).alias("score"),
+        (emitted + F.col("classes") + F.coalesce("moved", none)).alias("score"),
     )
 
 

@@ -5,9 +5,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bronzelake.llm import class_model
+from bronzelake.llm.words import find_words
 
 
 def corpus():
@@ -42,6 +44,31 @@ def test_counts_are_exact_and_held_out_texts_fit_better(spark, monkeypatch):
     assert class_model.scored(df, F.lit(False)).agg(F.max("n_known")).first()[0] == 0
 
 
+def test_scores_follow_from_the_classes_of_all_words(spark, monkeypatch):
+    rows = [(i, t) for i, t in corpus() if i != 404]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for common in (200_000, 30):
+        monkeypatch.setattr(class_model, "COMMON_WORDS", common)
+        texts = df.where(F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True)))
+        vocabulary, least = class_model._vocabulary(class_model._word_counts(texts))
+        words, contexts, model, _ = class_model._clustered(texts, vocabulary, least)
+        table = {r["word"]: (r["class"], r["n"]) for r in words.collect()}
+        assert len(table) == class_model._word_counts(texts).count()
+
+        def plain(text):
+            total, before = 0.0, contexts.end
+            for word in [*(text or "").split(), None]:
+                found = word and find_words(pa.array([word]))
+                key = int(found.hashes.view(np.int64)[0]) if word else 0
+                own, n = table.get(key) or (int(contexts.endings[class_model._endings(found)[0]]), 0)
+                total += model.transitions[before, own] - model.sizes[own] + math.log10(n + 1)
+                before = int(contexts.of(found)[0]) if word else None
+            return total
+
+        got = {r.doc_id: r.score for r in class_model.scored(df, F.col("doc_id") % 4 != 0).collect()}
+        assert all(math.isclose(got[i], plain(t), rel_tol=1e-9) for i, t in rows)
+
+
 def likelihood(follows, own, classes):
     member = np.eye(classes)[own]
     between = member.T @ follows @ member
