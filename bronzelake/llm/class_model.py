@@ -35,6 +35,7 @@ ENDINGS = 256
 ITEMS = FREQUENT + 1 + ENDINGS  # with one item for the end of a text
 COMMON_WORDS = 200_000
 EXCHANGE_ROUNDS = 8
+SUMMED_WORDS = 16_000  # whose surroundings a task adds up before they are shuffled
 PASSES = 2  # over the corpus, each moving every word to its best class
 _END = FREQUENT  # its item; the hash 0 stands for it among words
 _DOCUMENTS = 1024
@@ -221,12 +222,18 @@ def _started(follows: np.ndarray, vocabulary: Vocabulary) -> tuple[Contexts, Cla
     return contexts, ClassModel.of(member.T @ follows @ member, member.T @ follows.sum(axis=0))
 
 
-def _surroundings(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """(word, around): for each word how often each class comes before it, then after it."""
-    shared = texts.sparkSession.sparkContext.broadcast(contexts)
+def _surroundings(texts: DataFrame, contexts: Contexts, vocabulary: Vocabulary) -> DataFrame:
+    """(word, sides, counts): for each word how often each class comes before it, then after it."""
+    most = np.argsort(-vocabulary.counts, kind="stable")[:SUMMED_WORDS]
+    summed = np.sort(np.append(vocabulary.common[most], np.uint64(0)))
+    shared = texts.sparkSession.sparkContext.broadcast((contexts, summed))
+
+    def rows(words: np.ndarray, sides: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "side": sides.astype(np.int32), "n": n.astype(np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = shared.value
+        contexts, summed = shared.value
+        total = np.zeros((len(summed), 2 * CLASSES), np.int64)
         for batch in in_slices(batches, "text"):
             words = find_words(batch.column("text"))
             own, _ = _with_ends(contexts.of(words), words.bounds, contexts.end)
@@ -235,9 +242,13 @@ def _surroundings(texts: DataFrame, contexts: Contexts) -> DataFrame:
             found, place = np.unique(hashes, return_inverse=True)
             cells = np.concatenate((place * 2 * CLASSES + before, (place * 2 * CLASSES + CLASSES + after)[hashes != 0]))
             cells, n = np.unique(cells, return_counts=True)
-            yield pa.RecordBatch.from_pydict({
-                "word": found[cells // (2 * CLASSES)].view(np.int64), "side": (cells % (2 * CLASSES)).astype(np.int32), "n": n.astype(np.int64),
-            })
+            place, side = np.divmod(cells, 2 * CLASSES)
+            at, is_summed = _look_up(summed, found)
+            here = is_summed[place]
+            total[at[place[here]], side[here]] += n[here]
+            yield rows(found[place[~here]], side[~here], n[~here])
+        place, side = np.nonzero(total)
+        yield rows(summed[place], side, total[place, side])
 
     counted = texts.select("text").mapInArrow(count, "word long, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
     # At most two counts for each class.
@@ -272,7 +283,7 @@ def _clustered(texts: DataFrame, vocabulary: Vocabulary, least: int) -> tuple[Da
     for _ in range(PASSES):
         if common is not None:
             contexts = contexts._replace(common=vocabulary.common, classes=common, end=end)
-        words = stored(_moved(_surroundings(texts, contexts), model), "classes").withColumn(
+        words = stored(_moved(_surroundings(texts, contexts, vocabulary), model), "classes").withColumn(
             "n", F.aggregate("before", F.lit(0).cast("long"), lambda a, b: a + b)
         )
         between, sizes = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
