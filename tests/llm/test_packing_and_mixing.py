@@ -74,6 +74,7 @@ def test_targets_and_copies(spark):
         taken[r.source] = taken.get(r.source, 0) + r.copies * r.size
     for s in ("hot", "a", "b", "é", "Z", None):
         assert abs(taken[s] - want[s]) < 0.15 * want[s]
+        assert abs(taken[s] - want[s]) <= 60  # half as much again as the longest document
     out = mixing.mixed(df)
     assert out.columns == df.columns
     assert out.count() == sum(r.copies for r in got)
