@@ -67,8 +67,8 @@ def transfers(sizes: dict[int, int], capacities: Sequence[int]) -> list[Transfer
     return flow
 
 
-def _rows(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Rows as read from Parquet, with the file and the place in it that each one has."""
     return rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
 
 
@@ -85,10 +85,12 @@ def reshard(spark: SparkSession, path: str, n_shards: int, out: str) -> Resharde
     Rows need a column ``text``. Rewritten files go to the new folder ``out``; nothing at ``path``
     changes. ``files`` lists (shard, path, rewritten): old files that stay valid and, for the
     others, the folders under ``out`` that replace them. A row goes where its middle byte falls, so
-    a shard differs from its capacity by at most half a row at each of its few cuts. ``slot`` numbers
-    the rows of a shard from 0 without gaps.
+    a shard differs from its capacity by at most half a row at each of its few cuts. ``rows`` is read
+    from the new layout; there, ``slot`` numbers the rows of a shard from 0 without gaps, by file and
+    place, and stands for any column of that name.
     """
-    sizes = _rows(spark, path).select("shard", "_file", "_row", row_bytes("text").alias("size"))
+    old_rows = _with_place(spark.read.parquet(path))
+    sizes = old_rows.select("shard", "_file", "_row", row_bytes("text").alias("size"))
     so_far = Window.partitionBy("_file").orderBy("_row")
     placed = stored(sizes.withColumn("end", F.sum("size").over(so_far)), "row-sizes")
     files = placed.groupBy("shard", "_file").agg(F.sum("size").alias("bytes"))
@@ -103,29 +105,34 @@ def reshard(spark: SparkSession, path: str, n_shards: int, out: str) -> Resharde
     runs = (
         placed.join(files.drop("shard", "bytes"), "_file").withColumn("middle", middle)
         .join(blocks, (F.col("shard") == F.col("old")) & (F.col("middle") >= F.col("low")) & (F.col("middle") < F.col("high")))
-        .groupBy("_file", "old", "new", "low")
-        .agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
+        .groupBy(F.col("_file").alias("_run_file"), "old", F.col("new").alias("_new"), "low")
+        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
     )
-    order = Window.partitionBy("new").orderBy("_file", "first").rowsBetween(Window.unboundedPreceding, -1)
-    length = F.col("last") - F.col("first") + 1
-    changed = F.max((F.col("old") != F.col("new")).cast("int")).over(Window.partitionBy("_file")) == 1
-    runs = stored(
-        runs.withColumn("base_slot", F.coalesce(F.sum(length).over(order), F.lit(0))).withColumn("changed", changed),
-        "runs",
-    ).withColumnRenamed("_file", "_run_file")
-
-    rows = _rows(spark, path).drop("shard")
-    here = (F.col("_file") == F.col("_run_file")) & F.col("_row").between(F.col("first"), F.col("last"))
-    moved = rows.join(runs.where("changed"), here).withColumn("shard", F.col("new"))
-    moved.select(*[c for c in rows.columns if c[0] != "_"], "shard").write.partitionBy("shard").parquet(out)
+    changed = F.max((F.col("old") != F.col("_new")).cast("int")).over(Window.partitionBy("_run_file")) == 1
+    runs = stored(runs.withColumn("_changed", changed).drop("old", "low"), "runs")
     layout = runs.select(
-        F.col("new").alias("shard"),
-        F.when(F.col("changed"), F.concat(F.lit(f"{out}/shard="), "new")).otherwise(F.col("_run_file")).alias("path"),
-        F.col("changed").alias("rewritten"),
+        F.col("_new").alias("shard"),
+        F.when(F.col("_changed"), F.concat(F.lit(f"{out}/shard="), "_new")).otherwise(F.col("_run_file")).alias("path"),
+        F.col("_changed").alias("rewritten"),
     ).distinct()
-    slot = F.col("base_slot") + F.col("_row") - F.col("first")
-    everything = rows.join(runs, here).withColumns({"shard": F.col("new"), "slot": slot})
-    return Resharded(everything.drop("_file", "_row", *runs.columns), layout)
+
+    here = (F.col("_file") == F.col("_run_file")) & F.col("_row").between(F.col("_first"), F.col("_last"))
+    columns = old_rows.drop("_file", "_row").columns
+    moved = old_rows.join(runs.where("_changed"), here).withColumn("shard", F.col("_new")).select(*columns)
+    moved.write.partitionBy("shard").parquet(out)
+
+    rewritten = runs.where("_changed").select("_run_file").distinct()
+    kept = old_rows.join(rewritten, F.col("_file") == F.col("_run_file"), "left_anti")
+    return Resharded(_numbered(kept.unionByName(_with_place(spark.read.schema(moved.schema).parquet(out)))), layout)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows of each shard by file and place, from row counts per file."""
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_n"))
+    files = files.select(F.col("_file").alias("_in"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = rows.join(stored(files, "new-files"), F.col("_file") == F.col("_in"))
+    return placed.withColumn("slot", F.col("_before") + F.col("_row")).drop("_file", "_row", "_in", "_before")
 
 
 def new_folder(spark: SparkSession) -> str:

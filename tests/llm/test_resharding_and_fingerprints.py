@@ -31,10 +31,12 @@ def test_flow_is_cheapest_and_complete(sizes, capacities):
 def test_rows_survive_resharding(spark, scratch):
     rng = random.Random(7)
     rows = [(i, rng.choice([None, "", "é" * rng.randint(1, 300)]), min(3, rng.randint(0, 9)), "x") for i in range(2000)] + [(5, "same", 0, "y")] * 3
-    old = spark.createDataFrame(rows, "doc_id long, text string, shard int, slot string").drop("slot").repartition(3)
+    old = spark.createDataFrame(rows, "doc_id long, text string, shard int, slot string").repartition(3)
+    old = old.withColumns({"new": F.lit(1), "first": F.lit("a"), "_id": F.lit(2)})
     old.write.partitionBy("shard").parquet(f"{scratch}/old")
     done = resharding.reshard(spark, f"{scratch}/old", 6, f"{scratch}/new")
     got = done.rows.collect()
+    assert {(r["new"], r["first"], r["_id"]) for r in got} == {(1, "a", 2)}
     key = lambda r: (r[0], r[1] or "", r[1] is None)
     assert sorted(map(key, got)) == sorted(map(key, rows))
     sizes = {}
