@@ -15,10 +15,13 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,39 +122,54 @@ def write_archives(pages: DataFrame, path: str) -> None:
     segments.write.option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
 
 
-def _unzipped(content: bytes) -> bytes:
-    """All gzip members of a file in a row; content that is not gzipped stays as it is."""
-    out = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(wbits=31)
-        out.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(out) if out else content
-
-
-def parse_segments(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields (lower-case names) and the block of each record of a WARC file."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        length = fields.get("content-length", "")
-        at = end + 4
-        if length.isdecimal():
-            yield fields, data[at : at + int(length)]
-            at += int(length)
+def _opened(content: bytes) -> BinaryIO:
+    """An archive to read from; any number of gzip members is unpacked on the way."""
+    file = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=file) if content[:2] == b"\x1f\x8b" else file
+
+
+def parse_segments(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields (lower-case names) and the block of each record of a WARC file, one after another.
+
+    A file that breaks off or turns unreadable ends with a record that has no fields and no block.
+    """
+    try:
+        while line := file.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            fields = {}
+            while line := file.readline().strip(b"\r\n"):
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                fields[name.strip().lower()] = value.strip()
+            length = _number(fields.get("content-length"))
+            if length is not None and length >= 0:
+                yield fields, file.read(length)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield {}, b""
+
+
+def _number(text: str | None) -> int | None:
+    """The integer that a header field holds, or None if it holds none that fits 64 bits."""
+    try:
+        number = int(text or "")
+    except ValueError:
+        return None
+    return number if -(1 << 63) <= number < 1 << 63 else None
+
+
+def _segment_number(fields: dict[str, str]) -> int:
+    """From 1; 0, which no record starts with, where the number is missing or unreadable."""
+    number = _number(fields.get("warc-segment-number", "1" if fields else None))
+    return number if number is not None and 0 < number < 1 << 31 else 0
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows, size = [], 0
-            for fields, block in parse_segments(_unzipped(content.as_py())):
+            for fields, block in parse_segments(_opened(content.as_py())):
                 own = fields.get("warc-record-id") or str(uuid.uuid4())
-                rows.append((fields.get("warc-segment-origin-id", own), int(fields.get("warc-segment-number", 1)), list(fields.items()), block))
+                rows.append((fields.get("warc-segment-origin-id", own), _segment_number(fields), list(fields.items()), block))
                 size += len(block)
                 if size > _BATCH_BYTES:
                     yield _batch(rows, _SEGMENT)
@@ -194,7 +212,7 @@ def _record(origin: str, numbers: list[int], fields: dict[str, str], total: str
     status, payload = "complete", body
     if numbers != list(range(1, len(numbers) + 1)) or not fields or (len(numbers) > 1 and total is None):
         status, payload = "missing segment", None
-    elif total is not None and int(total) != len(message):
+    elif total is not None and _number(total) != len(message):
         status, payload = "wrong length", None
     elif fields.get("warc-type") == "revisit":
         payload = None
@@ -205,9 +223,8 @@ def _record(origin: str, numbers: list[int], fields: dict[str, str], total: str
     digest = None if payload is None else base64.b32encode(hashlib.sha1(payload).digest()).decode()
     if digest and declared and digest != declared:
         status = "wrong digest"
-    page = fields.get("page-id")
     return (
-        origin, fields.get("warc-type"), fields.get("warc-target-uri"), int(page) if page else None, declared, payload,
+        origin, fields.get("warc-type"), fields.get("warc-target-uri"), _number(fields.get("page-id")), declared, payload,
         digest, status,
     )
 
@@ -249,7 +266,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Returns record_id, type, uri, page_id, declared_digest, payload, payload_digest (of the decoded
     payload) and status: complete, missing segment, wrong length, broken framing or wrong digest.
-    Revisit records have no payload of their own.
+    Revisit records have no payload of their own. Unreadable segment numbers count as missing segments, and
+    so does the rest of a damaged file; an unreadable page id is null.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     segments = files.mapInArrow(_segments, "origin string, number int, fields map<string,string>, block binary")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 from bronzelake.llm import web_archive as wa
 
@@ -67,3 +68,29 @@ def test_damaged_and_foreign_records(spark, tmp_path):
         "<a>": "complete", "<b>": "broken framing", "<c>": "missing segment", "<d>": "wrong digest", "<e>": "complete",
     }
     assert got["<a>"].payload == b"in order a" + b"ly"
+
+
+def test_unreadable_numbers_and_broken_files(spark, tmp_path):
+    (tmp_path / "1.warc").write_bytes(b"".join([
+        record(b"x", WARC_Type="response", WARC_Record_ID="<a>", WARC_Segment_Number="one"),
+        record(b"x", WARC_Type="response", WARC_Record_ID="<b>", WARC_Segment_Number=1, WARC_Segment_Total_Length="many"),
+        record(b"\r\n\r\nx", WARC_Type="response", WARC_Record_ID="<c>", Page_ID="seven"),
+    ]))
+    whole = gzip.compress(record(b"x" * 99, WARC_Type="resource", WARC_Record_ID="<d>"))
+    (tmp_path / "2.warc.gz").write_bytes(whole + whole[:-20])
+    got = wa.read_archives(spark, str(tmp_path)).collect()
+    assert {r.record_id: r.status for r in got if r.record_id[0] == "<"} == {
+        "<a>": "missing segment", "<b>": "wrong length", "<c>": "complete", "<d>": "complete",
+    }
+    assert [r.status for r in got if r.record_id[0] != "<"] == ["missing segment"]
+
+
+def test_many_members_are_read_in_proportion_to_their_number():
+    def seconds(n):
+        block = random.Random(n).randbytes(2_000)
+        data = gzip.compress(record(block, WARC_Type="resource")) * n
+        begin = time.perf_counter()
+        assert sum(1 for _ in wa.parse_segments(wa._opened(data))) == n
+        return time.perf_counter() - begin
+
+    assert seconds(16_000) < 12 * seconds(4_000)
