@@ -2,8 +2,8 @@
 
 Every text is searched for assignments of credentials, access keys, long hexadecimal strings and
 opaque tokens. The values found are then counted over the whole corpus: how many distinct owners
-have each value? A value that many owners share is an example from some tutorial; one that few
-have looks live, in however many of their repositories it occurs. An opaque token counts as a
+and how many distinct repositories have each value? A value that many owners share is an example from
+some tutorial; one that few have looks live, in however many of their repositories it occurs. An opaque token counts as a
 secret only on that evidence; the other kinds always do.
 
 Only hashes of values leave the text scan, with one narrow row per match.
@@ -57,45 +57,47 @@ def _any_match() -> Column:
     return F.coalesce(texts[0] | texts[1] | texts[2] | texts[3], F.lit(False))
 
 
-def secret_spans(docs: DataFrame, owner: str = "source") -> DataFrame:
+def secret_spans(docs: DataFrame, repository: str = "source") -> DataFrame:
     """One row per row of ``docs``, with the secrets found in its whole text.
 
     Returns row_id, doc_id, row_key (a hash of doc_id and text) and spans: an array of (start, kind
-    number, end, kind, live), sorted, in code points from 0 with the end excluded. ``live`` is false
-    for values that WIDELY_COPIED_OWNERS or more owners share. An owner is what precedes a slash in
-    ``owner``. Null and empty texts have no spans; a null owner counts as one of its own.
+    number, end, kind, live, repositories), sorted, in code points from 0 with the end excluded. ``live``
+    is false for values that WIDELY_COPIED_OWNERS or more owners share, and ``repositories`` tells how many
+    repositories hold the value. The owner of a repository is what precedes the first slash in its name.
+    Null and empty texts have no spans; a null repository counts as one of its own.
     """
     found = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row_id"),
             "doc_id",
             F.xxhash64("doc_id", "text").alias("row_key"),
-            F.substring_index(F.coalesce(F.col(owner), F.lit("")), "/", 1).alias("owner"),
+            F.coalesce(F.col(repository), F.lit("")).alias("repository"),
             F.array(*[_matches(pattern, group) for _, pattern, group, _ in _KINDS]).alias("kinds"),
         ),
         "matches",
     )
     matches = (
-        found.select("row_id", "owner", F.posexplode("kinds").alias("kind", "matches"))
-        .select("row_id", "owner", "kind", F.posexplode("matches").alias("place", "match"))
-        .select("row_id", "owner", "kind", "place", "match.*")
+        found.select("row_id", "repository", F.posexplode("kinds").alias("kind", "matches"))
+        .select("row_id", "repository", "kind", F.posexplode("matches").alias("place", "match"))
+        .select("row_id", "repository", "kind", "place", "match.*")
     )
     so_far = Window.partitionBy("row_id", "kind").orderBy("place")
     shortest = F.element_at(F.array(*[F.lit(n) for *_, n in _KINDS]), F.col("kind") + 1)
     spans = stored(
         matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where(F.col("value_length") >= shortest)
-        .select("row_id", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value"),
+        .select("row_id", "repository", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "value"),
         "spans",
     )
-    spread = spans.select("value", "owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
+    by_owner = spans.select("value", "repository").distinct().groupBy("value", F.substring_index("repository", "/", 1)).count()
+    spread = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("count").alias("repositories"))
     judged = spans.join(spread, "value").withColumn("live", F.col("owners") < WIDELY_COPIED_OWNERS)
     opaque = len(BASE_KINDS)
     judged = judged.where((F.col("kind") < opaque) | F.col("live"))
     name = F.element_at(F.array(*[F.lit(kind) for kind, *_ in _KINDS]), F.col("kind") + 1)
     of_row = judged.groupBy("row_id").agg(
         F.array_sort(
-            F.collect_list(F.struct("start", F.col("kind").alias("order"), "end", name.alias("kind"), "live"))
+            F.collect_list(F.struct("start", F.col("kind").alias("order"), "end", name.alias("kind"), "live", "repositories"))
         ).alias("spans")
     )
     joined = found.select("row_id", "doc_id", "row_key").join(of_row, "row_id", "left")
@@ -107,7 +109,8 @@ def _listed(spans: Column) -> Column:
 
 
 def find_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """Secrets in every text of the ``documents`` table: counts by kind, all spans, and how many look live."""
+    """Secrets in every text of the ``documents`` table: counts by kind, all spans, how many look live
+    and how many have a value that other repositories hold too."""
     found = secret_spans(spark.read.parquet(f"{base}/documents.parquet"))
     of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     plain = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
@@ -117,18 +120,19 @@ def find_secrets(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(_listed(plain), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+        F.size(F.filter("spans", lambda s: s["repositories"] > 1)).cast("long").alias("n_shared"),
     )
 
 
-def redacted(docs: DataFrame, owner: str = "source") -> DataFrame:
+def redacted(docs: DataFrame, repository: str = "source") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by [SECRET], or [EXAMPLE] if widely copied.
 
     Overlapping spans are replaced as one. Only texts in which a pattern occurs take part in a join.
     ``n_chars``, where present, follows the new text.
     """
-    spans = secret_spans(docs, owner).where(F.size("spans") > 0).groupBy("row_key").agg(
+    spans = secret_spans(docs, repository).where(F.size("spans") > 0).groupBy("row_key").agg(
         F.first("spans").alias("_spans")
-    )
+    ).withColumnRenamed("row_key", "_key_found")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     replaced = F.aggregate(
         "_spans",
@@ -148,7 +152,7 @@ def redacted(docs: DataFrame, owner: str = "source") -> DataFrame:
     )
     suspects = docs.where(_any_match()).withColumn("_row_key", F.xxhash64("doc_id", "text"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(replaced)
-    changed = suspects.join(spans, F.col("_row_key") == F.col("row_key"), "left").withColumn("text", text)
+    changed = suspects.join(spans, F.col("_row_key") == F.col("_key_found"), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return docs.where(~_any_match()).unionByName(changed.select(*docs.columns))
