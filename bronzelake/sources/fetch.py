@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzelake.functions.urls import is_ok_status
 from bronzelake.operators.lake import exists
 
 # A transport maps a URL to (status, content_type, body).
@@ -71,12 +70,12 @@ def fetch(urls: DataFrame, transport: Transport, run_id: int, n_partitions: int
 def land(responses: DataFrame, path: str, strict: bool = True) -> DataFrame:
     """Write fetched responses to the new folder ``path`` and return them as read from there.
 
-    With ``strict``, a status other than 2xx or a missing answer then raises FetchError.
+    With ``strict``, a status from 400 to 599 or a missing answer then raises FetchError.
     """
     responses.write.parquet(path)
     landed = responses.sparkSession.read.schema(responses.schema).parquet(path)
     if strict:
-        failed = landed.where(~F.coalesce(is_ok_status(F.col("status")), F.lit(False))).select("url", "status")
+        failed = landed.where(F.col("status").isNull() | F.col("status").between(400, 599)).select("url", "status")
         if examples := failed.limit(5).collect():
             raise FetchError("failed requests, among them: " + ", ".join(f"{r['url']} ({r['status'] or 'no answer'})" for r in examples))
     return landed

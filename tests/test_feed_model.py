@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from bronzelake.operators.lake import read_dataset
 from bronzelake.plans import documents as D
 from bronzelake.plans import lake as L
 from feed_model import lake_winners, load, unique
@@ -118,7 +119,7 @@ def test_ingest_bronze_matches_model_and_is_idempotent(spark, feed):
         assert manifest == sorted((i, day, len(e["rows"]), len(e["docs"])) for i, e in want.items())
     layout = L.default_layout(spark, base)
     for i, e in want.items():
-        df = L.read_dataset(spark, layout, i).where(F.col("load_date") == day).drop("load_date")
+        df = read_dataset(spark, layout, i).where(F.col("load_date") == day).drop("load_date")
         assert df.columns == e["cols"]
         same([tuple(r) for r in df.collect()],
              [tuple(r.get(c) if c in b["names"] else None for c in e["cols"]) for b, r in e["rows"]])
