@@ -84,15 +84,14 @@ def venue_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     boards = snapshots.latest(read_table(spark, base, "board_snapshots")).drop("load_date").distinct()
     markets = snapshots.latest(read_table(spark, base, "market_snapshots")).drop("load_date").distinct()
     engines = snapshots.latest(read_table(spark, base, "engine_snapshots")).drop("load_date").distinct()
-    joined = _hierarchy(boards, markets, engines)
-    out = joined.select(
+    # Several rows for one id in a snapshot leave that id's values open; keep one.
+    joined = _hierarchy(boards, markets, engines).dropDuplicates(["id"])
+    return joined.select(
         strict_int(F.col("id")).alias("board_id"), "boardid", "board_title",
         strict_int(F.col("market_id")).alias("market_id"), "market_name",
         strict_int(F.col("engine_id")).alias("engine_id"), "engine_name",
         strict_flag(F.col("is_traded")).alias("is_traded"),
     )
-    # Several rows for one id in a snapshot leave that id's values open; keep one.
-    return out.dropDuplicates(["board_id"])
 
 
 def _summary(joined: DataFrame, keys: tuple[str, ...]) -> DataFrame:
