@@ -43,6 +43,7 @@ from bronzelake.sources.datasets import (
 )
 from bronzelake.sources.envelope import lake_winners
 from bronzelake.sources.feed import read_feed
+from bronzelake.sources.fetch import Transport, fetch_missing, outcomes
 
 # Judged documents are a dataset of their own; no id in the feed may start with an underscore.
 DOCUMENTS = "_documents"
@@ -262,6 +263,21 @@ def daily_index_snapshot(spark: SparkSession, base: str, layout: LakeLayout | No
     return loaded.select("load_date", "dataset_id", F.col("last_doc_id").alias("doc_id"), "n_rows")
 
 
+def daily_index_rows(feed: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """Dictionary rows of each day's newest valid index document, read without writing them to a lake.
+
+    Columns: load_date, dataset_id, row_idx, columns (as declared) and row, which holds a field for each
+    of ``names``, by default for all declared columns.
+    """
+    pages = feed.where(F.col("url") == INDEX_URL)
+    index = document_index(pages).withColumn("load_date", F.to_date("fetched_at"))
+    chosen = stored(newest_index_per_day(index.where("reason is null")), "daily-index")
+    if names is None:
+        names = [r[0] for r in winning_blocks(chosen).select(F.explode("columns")).distinct().collect()]
+    docs = one_response_per_doc(pages.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+    return extract_rows(docs, names).select(F.to_date("fetched_at").alias("load_date"), "dataset_id", "row_idx", "columns", "row")
+
+
 def page_domain(url: Column) -> Column:
     """The domain of each kind of page: metadata for the index, otherwise the endpoint's own name."""
     kind = endpoint(url)
@@ -276,6 +292,35 @@ def ingest_domains(spark: SparkSession, base: str, layout: LakeLayout | None = N
     return with_paths(load_documents(spark, read_feed(spark, base), layout, domain=page_domain(F.col("url"))), layout)
 
 
+def refresh_lake(
+    urls: DataFrame, transport: Transport, landing: str, layout: LakeLayout, load_date: str | dt.date, run_id: int
+) -> DataFrame:
+    """The daily run: request every URL once, land all answers and load them under the day's date.
+
+    Answers are landed in the folder ``landing``, one for each run, before any status is checked. A run
+    that was stopped goes on with what is missing there. How each request ended is written below the root
+    of the lake (see ``requests``). Failed requests and rejected documents do not stop the run. Each kind
+    of page has a domain of its own. Returns the path of every partition written.
+    """
+    spark = configure(urls.sparkSession)
+    landed = fetch_missing(urls, transport, landing, run_id)
+    day = F.lit(str(load_date)).cast("date")
+    ended = outcomes(landed).select(F.lit(run_id).cast("long").alias("run_id"), day.alias("load_date"), "*")
+    ended.write.mode("append").parquet(_requests_path(layout))
+    answered = landed.where("status is not null")
+    return with_paths(load_documents(spark, answered, layout, domain=page_domain(F.col("url")), load_date=day), layout)
+
+
+def _requests_path(layout: LakeLayout) -> str:
+    return f"{layout.root.rstrip('/')}/_requests/{layout.source}"
+
+
+def requests(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """How the requests of all daily runs ended: run_id, load_date, url, outcome, status, n_bytes. A run that
+    was repeated is listed again."""
+    return spark.read.parquet(_requests_path(layout)).distinct()
+
+
 def with_paths(loaded: DataFrame, layout: LakeLayout) -> DataFrame:
     path = F.concat_ws(
         "/", F.lit("bronze"), F.lit(layout.source), "domain", "dataset_id", F.concat(F.lit("load_date="), F.col("load_date").cast("string"))
