@@ -36,6 +36,7 @@ ITEMS = FREQUENT + 1 + ENDINGS  # with one item for the end of a text
 COMMON_WORDS = 200_000
 EXCHANGE_ROUNDS = 8
 SUMMED_WORDS = 16_000  # whose surroundings a task adds up before they are shuffled
+HELD_WORDS = 1 << 20  # occurrences of rarer words that a task adds up at a time
 PASSES = 2  # over the corpus, each moving every word to its best class
 _END = FREQUENT  # its item; the hash 0 stands for it among words
 _DOCUMENTS = 1024
@@ -231,28 +232,44 @@ def _surroundings(texts: DataFrame, contexts: Contexts, vocabulary: Vocabulary)
     def rows(words: np.ndarray, sides: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "side": sides.astype(np.int32), "n": n.astype(np.int64)})
 
+    def added_up(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words, before, after = map(np.concatenate, zip(*held, strict=True))
+        found, place = np.unique(words, return_inverse=True)
+        place *= 2 * CLASSES
+        cells, n = np.unique(np.concatenate((place + before, place + CLASSES + after)), return_counts=True)
+        place, side = np.divmod(cells, 2 * CLASSES)
+        return rows(found[place], side, n)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, summed = shared.value
-        total = np.zeros((len(summed), 2 * CLASSES), np.int64)
+        total = np.zeros(len(summed) * 2 * CLASSES, np.int64)
+        held, n_held = [], 0
         for batch in in_slices(batches, "text"):
             words = find_words(batch.column("text"))
             own, _ = _with_ends(contexts.of(words), words.bounds, contexts.end)
             hashes, _ = _with_ends(words.hashes, words.bounds, 0)
             before, after = np.insert(own, 0, contexts.end)[:-1], np.append(own, contexts.end)[1:]
-            found, place = np.unique(hashes, return_inverse=True)
-            cells = np.concatenate((place * 2 * CLASSES + before, (place * 2 * CLASSES + CLASSES + after)[hashes != 0]))
-            cells, n = np.unique(cells, return_counts=True)
-            place, side = np.divmod(cells, 2 * CLASSES)
-            at, is_summed = _look_up(summed, found)
-            here = is_summed[place]
-            total[at[place[here]], side[here]] += n[here]
-            yield rows(found[place[~here]], side[~here], n[~here])
-        place, side = np.nonzero(total)
-        yield rows(summed[place], side, total[place, side])
-
-    counted = texts.select("text").mapInArrow(count, "word long, side int, n long").groupBy("word", "side").agg(F.sum("n").alias("n"))
+            at, here = _look_up(summed, hashes)
+            np.add.at(total, at[here] * 2 * CLASSES + before[here], 1)
+            held.append((hashes[~here], before[~here].astype(np.int8), after[~here].astype(np.int8)))
+            n_held += len(held[-1][0])
+            here &= hashes != 0
+            np.add.at(total, at[here] * 2 * CLASSES + CLASSES + after[here], 1)
+            if n_held >= HELD_WORDS:
+                yield added_up(held)
+                held, n_held = [], 0
+        if n_held:
+            yield added_up(held)
+        cells = np.flatnonzero(total)
+        place, side = np.divmod(cells, 2 * CLASSES)
+        yield rows(summed[place], side, total[cells])
+
+    # Tasks have added up what repeats, so one shuffle by word serves both steps that follow.
+    counted = texts.select("text").mapInArrow(count, "word long, side int, n long").repartition("word")
     # At most two counts for each class.
-    return counted.groupBy("word").agg(F.collect_list("side").alias("sides"), F.collect_list("n").alias("counts"))
+    return counted.groupBy("word", "side").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list("side").alias("sides"), F.collect_list("n").alias("counts")
+    )
 
 
 def _moved(around: DataFrame, model: ClassModel) -> DataFrame:
