@@ -6,9 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from bronzelake.functions.urls import API_PREFIX
 from bronzelake.plans import instruments as I
 from bronzelake.plans import quality as Q
+from bronzelake.plans import reconcile, silver
 from bronzelake.plans import venues as V
+from bronzelake.session import work_root
 
 D1, D2, D3 = (dt.date(2026, 1, d) for d in (1, 2, 3))
 MIXED = "Tорги"  # a Latin T before Cyrillic letters
@@ -139,3 +142,50 @@ def test_types_and_publication_of_columns(spark, base):
     assert drift["boards", "is_primary"] == (D3, D3, 3, 2)
     assert drift["engines", "title"] == (D1, D3, 2, 0)
     assert drift["boards", "board_title"] == (None, None, 3, 3)
+
+
+def test_typed_copies_of_the_newest_snapshots(spark, base):
+    report = {(r.dictionary, r.column): tuple(r)[2:] for r in silver.publish_silver_dictionaries(spark, base).collect()}
+    assert report["boards", "id"] == ("int", 4, 0, 0)
+    assert report["boards", "boardid"] == ("string", 4, 2, 0)
+    assert report["boards", "is_primary"] == ("boolean", 4, 3, 0)
+    assert report["durations", "duration"] == ("int", 1, 0, 0)
+    typed = spark.read.parquet(f"{work_root(spark, 'publish_silver_dictionaries', base)}/*/boards")
+    same(
+        typed.select("load_date", "id", "boardid", "is_traded", "is_primary"),
+        (D3, 7, "A", True, True), (D3, 7, "B", False, None), (D3, 8, None, None, None), (D3, 9, None, None, None),
+    )
+
+
+def test_values_that_do_not_fit_their_type_are_counted(spark, tmp_path):
+    for name in ROWS:
+        rows = [dict(id="x7", trade_engine_id="1.0", is_otc="yes"), dict(id="", trade_engine_id=" 1", is_otc="1")]
+        rows = [r | {"load_date": D1} for r in rows if name == "market_snapshots"]
+        schema = pa.schema([(c, pa.string()) for c in ("id", "trade_engine_id", "is_otc")] + [("load_date", pa.date32())])
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), tmp_path / f"{name}.parquet")
+    same(
+        silver.publish_silver_dictionaries(spark, str(tmp_path)), ("markets", "id", "int", 2, 1, 1),
+        ("markets", "trade_engine_id", "int", 2, 0, 2), ("markets", "is_otc", "boolean", 2, 0, 1),
+    )
+
+
+def test_the_first_valid_index_page_is_compared_with_the_snapshot_before(spark, base, tmp_path):
+    """The pages are made up for this test."""
+    row = lambda **values: "<row " + " ".join(f'{k}="{v}"' for k, v in values.items()) + "/>"
+    names = ("id", "engine_id", "market_id", "boardid", "is_traded", "is_primary")
+    header = "<metadata><columns>" + "".join(f'<column name="{n}"/>' for n in names) + "</columns></metadata>"
+    page = lambda *rows: f'<document><data id="boards">{header}<rows>{"".join(rows)}</rows></data></document>'.encode()
+    kept = row(id="7", engine_id="1", market_id="10", boardid="A", is_traded="1")
+    own = page(kept, row(id="7", engine_id="1", market_id="10", boardid="B", is_traded="0"), row(id="12", boardid="N"))
+    at = lambda hour: dt.datetime(2026, 1, 3, hour)
+    feed = [("a", 500, at(1), page()), ("b", 200, at(2), b"<document>"), ("d", 200, at(3), page(kept)), ("c", 200, at(3), own)]
+    feed = [(i, 1, f"{API_PREFIX}index.xml", status, None, when, when, body) for i, status, when, body in feed]
+    schema = (
+        "doc_id string, run_id bigint, url string, status int, content_type string, "
+        "fetched_at timestamp_ntz, landed_at timestamp_ntz, body binary"
+    )
+    spark.createDataFrame(feed, schema).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    boards = [BOARD, BOARD | dict(boardid="B"), dict(id="5")]
+    boards = [r | {"load_date": day} for day, rows in ((D1, [dict(id="12")]), (D2, boards), (D3, [dict(id="12")])) for r in rows]
+    pq.write_table(pa.Table.from_pylist(boards, schema=pq.read_schema(f"{base}/board_snapshots.parquet")), tmp_path / "board_snapshots.parquet")
+    same(reconcile.feed_dictionary_diff(spark, str(tmp_path), "2026-01-03"), ("7", "changed"), ("12", "added"), ("5", "removed"))

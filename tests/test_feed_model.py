@@ -37,6 +37,18 @@ def test_blocks_and_headers(spark, feed):
          [(k, b["idx"], b["id"], i, n) for k, d in docs.items() if d["well_formed"] for b in d["blocks"] for i, n in enumerate(b["names"])])
 
 
+def test_header_versions(spark, feed):
+    base, docs = feed
+    seen = {}
+    for k, d in docs.items():
+        for b in d["blocks"] if d["well_formed"] and 200 <= d["status"] <= 299 else []:
+            if b["id"] is not None and None not in b["names"]:
+                seen.setdefault((b["id"], tuple(b["names"])), {})[k] = d["fetched_at"]
+    want = [(i, list(names), len(at), min(at.values()), max(at.values())) for (i, names), at in seen.items()]
+    assert want
+    same([tuple(r) for r in D.header_versions(spark, base).collect()], want)
+
+
 def test_last_block_wins(spark, feed):
     base, docs = feed
     want = []

@@ -1,6 +1,8 @@
 """Instrument jobs compared with Python models of the listing and the specification pages."""
 
+import collections
 import os
+import re
 import urllib.parse
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from bronzelake.plans import crawl, instruments
 from feed_model import load
 
 API = "https://refdata.exchange.invalid/api/"
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -76,6 +79,55 @@ def test_index_membership_keys(spark, base):
     assert got == want
 
 
+def _snapshot(base, name):
+    """The rows of the newest snapshot of a dictionary."""
+    rows = pq.read_table(f"{base}/{name}.parquet").to_pylist()
+    newest = max(r["load_date"] for r in rows)
+    return [r for r in rows if r["load_date"] == newest]
+
+
+def test_index_constituent_counts(spark, base):
+    pages = _pages(load(base), "security_indices", "indices", True, False)
+    days = sorted({r[c] for _, rows in pages.values() for r in rows for c in ("FROM", "TILL") if DATE.fullmatch(r.get(c) or "")})
+    is_date = lambda text: DATE.fullmatch(text or "") is not None
+    for day in ("2026-12-15", days[len(days) // 2]):
+        members = collections.defaultdict(set)
+        for secid, (_, rows) in pages.items():
+            for r in rows:
+                begun = is_date(r.get("FROM")) and r["FROM"] <= day
+                if r.get("SECID") is not None and begun and not (is_date(r.get("TILL")) and r["TILL"] < day):
+                    members[r["SECID"]].add(secid)
+        got = {r.index_secid: r.n_members for r in instruments.index_constituent_counts(spark, base, day).collect()}
+        assert got == {index: len(secids) for index, secids in members.items()}
+
+
+def test_listing_vs_feed_mismatch(spark, base):
+    pages = _pages(load(base), "security", "boards", False, True)
+    want = []
+    for s in pq.read_table(f"{base}/securities.parquet").to_pylist():
+        (at, _), rows = pages.get(s["secid"], ((None, None), []))
+        boards = {r["boardid"]: r for r in reversed(rows) if r.get("boardid") is not None}
+        primary = min((b for b, r in boards.items() if r.get("is_primary") == "1"), default=None)
+        if boards and s["primary_boardid"] != primary:
+            want.append((s["secid"], s["primary_boardid"], primary, s["primary_boardid"] in boards, at))
+    got = [tuple(r) for r in instruments.listing_vs_feed_mismatch(spark, base).collect()]
+    assert want and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_listings_per_market(spark, base):
+    engines = {r["id"] for r in _snapshot(base, "engine_snapshots")} - {None}
+    markets = {r["id"] for r in _snapshot(base, "market_snapshots") if r["trade_engine_id"] in engines} - {None}
+    listed, traded = collections.defaultdict(set), collections.defaultdict(set)
+    for secid, (_, rows) in _pages(load(base), "security", "boards", False, True).items():
+        for r in {r["boardid"]: r for r in reversed(rows) if r.get("boardid") is not None}.values():
+            if r.get("market_id") in markets:
+                listed[r["market_id"]].add(secid)
+                if r.get("is_traded") == "1":
+                    traded[r["market_id"]].add(secid)
+    got = {r.market_id: (r.n_securities, r.n_traded) for r in instruments.listings_per_market(spark, base).collect()}
+    assert listed and got == {m: (len(s), len(traded[m])) for m, s in listed.items()}
+
+
 def test_identity_clusters_match_union_find(spark, base):
     rows = pq.read_table(f"{base}/securities.parquet").to_pylist()
     parent = {}
