@@ -3,7 +3,11 @@
 The model is an interpolated modified Kneser-Ney model over the bytes of UTF-8, so it tells apart
 the characters of every script. N-gram counts are sharded by n-gram; discounts, context totals and
 back-off weights come from joins of those shards. The finished model holds the n-grams that occur
-in the texts it learned from, and every task can score its documents where they lie.
+in the texts it learned from, and every task can score its documents where they lie. It grows with the
+number of different n-grams, which is much slower than the texts do.
+
+Every trusted document teaches a model, and none is scored by a model that has learned from it: there
+are two, each taught by one half, and each scores the other half.
 
 A document is accepted if its perplexity lies between two quantiles of the trusted documents in its
 own language: garbled text lies above them, endless repetition below. A few foul words hardly move
@@ -17,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +29,6 @@ from bronzelake.operators.durable import stored
 
 ORDER = 6  # two characters of three bytes each, as in Chinese
 WINDOW = 4  # n-grams, which span nine bytes: about one word
-TRAINING_DOCUMENTS = 10_000
 LOW_QUANTILE = 0.002
 HIGH_QUANTILE = 0.995
 MARGIN = 1.1  # widens the range on both sides: quantiles of a rare language rest on few documents
@@ -56,17 +60,25 @@ def _grams(data: np.ndarray) -> Iterator[np.ndarray]:
         yield grams
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(size, gram, n): counts of the longest n-grams; of shorter ones, how many bytes precede them."""
+def _longest(texts: DataFrame) -> DataFrame:
+    """(half, gram, n): how often each of the longest n-grams occurs in the ``text`` of each ``half``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            for part in _grams(_bytes(batch.column("text"))[0]):
-                grams, n = np.unique(part, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"gram": grams, "n": n.astype(np.int64)})
+            for half in batch.column("half").unique().to_pylist():
+                own = batch.filter(pc.equal(batch.column("half"), half))
+                for part in _grams(_bytes(own.column("text"))[0]):
+                    grams, n = np.unique(part, return_counts=True)
+                    yield pa.RecordBatch.from_pydict(
+                        {"half": np.full(len(grams), half, np.int32), "gram": grams, "n": n.astype(np.int64)}
+                    )
+
+    found = texts.select("half", "text").mapInArrow(count, "half int, gram long, n long")
+    return stored(found.groupBy("half", "gram").agg(F.sum("n").alias("n")), "grams")
 
-    level = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    level = stored(level, "grams")
+
+def _counts(level: DataFrame) -> DataFrame:
+    """(size, gram, n): counts of the longest n-grams; of shorter ones, how many bytes precede them."""
     levels = level.select(F.lit(ORDER).alias("size"), "gram", "n")
     for size in range(ORDER - 1, 0, -1):
         level = level.groupBy((F.col("gram") % 256**size).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
@@ -130,7 +142,12 @@ def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
 
 def trained(texts: DataFrame) -> list[Level]:
     """The model learned from the column ``text``."""
-    rows = _estimates(_counts(texts)).toArrow()
+    return _model(_longest(texts.select(F.lit(0).alias("half"), "text")))
+
+
+def _model(longest: DataFrame) -> list[Level]:
+    """The model that follows from the counts of the longest n-grams."""
+    rows = _estimates(_counts(longest)).toArrow()
     size, gram, share, rest = (rows.column(i).to_numpy() for i in range(4))
     levels: list[Level] = []
     for n in range(1, ORDER + 1):
@@ -144,6 +161,12 @@ def trained(texts: DataFrame) -> list[Level]:
     return levels
 
 
+def _each_once(model: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Like ``log_probabilities``, but looks repeated n-grams up once and all in order, which is faster."""
+    different, places = np.unique(grams, return_inverse=True)
+    return log_probabilities(model, different).astype(np.float32)[places]
+
+
 def _peak(logs: np.ndarray) -> float:
     """The highest mean surprise of WINDOW neighbours, or of all if there are fewer."""
     window, peak = min(WINDOW, len(logs)), -np.inf
@@ -153,50 +176,59 @@ def _peak(logs: np.ndarray) -> float:
     return peak
 
 
-def perplexity(spark: SparkSession, model: list[Level]) -> Callable[[Column], Column]:
-    """A column function: the perplexity per byte of a text under ``model``, as a struct of ``mean``
-    for the whole text and ``peak`` for its most surprising passage.
+def perplexity(spark: SparkSession, models: list[list[Level]]) -> Callable[[Column, Column], Column]:
+    """A function of two columns, a text and which of ``models`` scores it: the perplexity per byte, as
+    a struct of ``mean`` for the whole text and ``peak`` for its most surprising passage.
 
     Null texts count as empty; a text too short for one n-gram has no perplexity (null).
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(models)
 
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array, chosen: pa.Array) -> pa.Array:
         means, peaks = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
-        for first in range(0, len(texts), _DOCUMENTS):
-            data, ends = _bytes(texts.slice(first, _DOCUMENTS))
-            parts = [log_probabilities(shared.value, grams).astype(np.float32) for grams in _grams(data)]
-            logs = np.concatenate(parts) if parts else np.zeros(0, np.float32)
-            for k, (begin, end) in enumerate(zip(np.insert(ends[:-1], 0, 0), ends - ORDER + 1, strict=True), start=first):
-                if end > begin:
-                    means[k] = np.exp(-logs[begin:end].mean(dtype=np.float64))
-                    peaks[k] = np.exp(_peak(logs[begin:end]))
+        for number, model in enumerate(shared.value):
+            own = np.flatnonzero(chosen.to_numpy(zero_copy_only=False) == number)
+            for first in range(0, len(own), _DOCUMENTS):
+                places = own[first : first + _DOCUMENTS]
+                data, ends = _bytes(texts.take(pa.array(places)))
+                parts = [_each_once(model, grams) for grams in _grams(data)]
+                logs = np.concatenate(parts) if parts else np.zeros(0, np.float32)
+                for k, begin, end in zip(places, np.insert(ends[:-1], 0, 0), ends - ORDER + 1, strict=True):
+                    if end > begin:
+                        means[k] = np.exp(-logs[begin:end].mean(dtype=np.float64))
+                        peaks[k] = np.exp(_peak(logs[begin:end]))
         columns = [pa.array(values, mask=np.isnan(values)) for values in (means, peaks)]
         return pa.StructArray.from_arrays(columns, ["mean", "peak"])
 
     return F.arrow_udf(score, "mean double, peak double")
 
 
+def _half(doc_id: str = "doc_id") -> Column:
+    """The half of all documents, 0 or 1, that a document belongs to."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2)).cast("int")
+
+
 class QualityFilter:
     """A model of trusted text with the perplexities accepted in each language.
 
     ``labels(doc_id, quality, toxic)`` names the trusted documents of ``docs``: quality 1 and toxic
-    0. The model learns from half of them, at most TRAINING_DOCUMENTS, picked by a hash. The limits are
-    taken from all others, since a model finds the texts it has learned from too plausible. A language
-    without trusted documents, or no language, takes the limits of all languages. Texts without a
-    perplexity are accepted, as is everything if nothing is trusted.
+    0. All of them teach a model and all of them set the limits. A model finds the texts it has learned
+    from too plausible, so each document is scored by the model that the other half has taught. A
+    language without trusted documents, or no language, takes the limits of all languages. Texts without
+    a perplexity are accepted, as is everything if nothing is trusted in one of the halves.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame):
         trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-        order = F.xxhash64("doc_id")
-        sample = trusted.where(order % 2 == 0).orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS)
-        self.perplexity = perplexity(docs.sparkSession, trained(docs.join(F.broadcast(sample), "doc_id")))
+        longest = _longest(docs.join(trusted, "doc_id", "left_semi").select(_half().alias("half"), "text"))
+        models = [_model(longest.where(F.col("half") != half)) for half in (0, 1)]
+        score = perplexity(docs.sparkSession, models)
+        self.perplexity = lambda text: score(text, _half())
         self.scores = stored(docs.select("doc_id", "lang", self.perplexity("text").alias("perplexity")), "perplexities")
         means = F.percentile_approx("perplexity.mean", [LOW_QUANTILE, HIGH_QUANTILE], 10_000)
         limits = F.array_append(means, F.percentile_approx("perplexity.peak", HIGH_QUANTILE, 10_000)).alias("limits")
-        unseen = trusted.join(F.broadcast(sample), "doc_id", "left_anti")
-        known = self.scores.join(unseen, "doc_id").where("perplexity.mean is not null")
+        taught = all(len(model[0].grams) for model in models)
+        known = self.scores.join(trusted, "doc_id").where(F.col("perplexity.mean").isNotNull() & F.lit(taught))
         self.shared = known.agg(limits).first()["limits"]
         self.limits = stored(known.where("lang is not null").groupBy("lang").agg(limits), "limits")
 

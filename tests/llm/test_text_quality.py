@@ -66,3 +66,15 @@ def test_probabilities_of_each_context_add_up_to_one(spark):
     following = (contexts[:, None] << 8 | np.arange(256)).reshape(-1)
     totals = np.exp(text_quality.log_probabilities(model, following)).reshape(-1, 256).sum(axis=1)
     assert np.allclose(totals, 1, atol=1e-3)
+
+
+def test_every_trusted_document_teaches_a_model(spark, monkeypatch):
+    good, *_ = corpus()
+    taught, count = [], text_quality._longest
+    monkeypatch.setattr(text_quality, "_longest", lambda texts: taught.extend(texts.collect()) or count(texts))
+    docs = spark.createDataFrame(good, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    judge = text_quality.QualityFilter(docs, labels)
+    assert sorted(r.text for r in taught) == sorted(text for _, text, _ in good[:400])
+    assert {r.half for r in taught} == {0, 1}
+    assert judge.shared is not None
