@@ -1,12 +1,16 @@
 """Fetching, monitoring and load statistics on small inputs. All URLs, answers and XML are made up for the test."""
 
 import datetime as dt
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 
+from bronzelake.operators.lake import LakeLayout
 from bronzelake.plans import crawl, documents, instruments
+from bronzelake.sources import feed as landed_feed
 from bronzelake.sources import fetch
-from bronzelake.streaming import monitor
+from bronzelake.streaming import ingest, monitor
 from test_envelope import responses
 
 
@@ -23,6 +27,14 @@ def test_unanswered_and_failed_requests_are_landed_before_they_are_reported(spar
     assert {r.url: r.status for r in landed} == {"slow": None, "gone": 404, "good": 200}
 
 
+def test_more_tasks_parse_a_larger_feed(spark, scratch, monkeypatch):
+    responses(spark, [(str(i), 200, "x" * 100) for i in range(100)]).coalesce(1).write.parquet(scratch + "/a feed")
+    feed = spark.read.parquet(scratch + "/a feed")
+    few = landed_feed.spread_documents(feed).rdd.getNumPartitions()
+    monkeypatch.setattr(landed_feed, "TASK_BYTES", 20)
+    assert landed_feed.spread_documents(feed).rdd.getNumPartitions() == landed_feed.input_bytes(feed) // 20 > few
+
+
 def test_templates_expand_to_one_url_per_instrument(spark):
     securities = spark.createDataFrame([("A B",), ("Ж",)], "secid string")
     templates = spark.createDataFrame([(1, "page", "/s/{secid}.xml"), (2, "index", "/i.xml")], "template_id int, name string, template string")
