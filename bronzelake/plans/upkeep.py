@@ -43,7 +43,8 @@ def add_new_documents(spark: SparkSession, responses: DataFrame, layout: LakeLay
     known = documents(spark, layout, _days(ids)).select("doc_id")
     # Found by ids alone; where they are few, the bodies of all others are not shuffled.
     new = stored(ids.join(known, "doc_id", "left_anti").select("doc_id"), "new-documents")
-    return load_documents(spark, responses.join(new, "doc_id", "left_semi"), layout, adds=True, resume=True)
+    # Where the ids are too many to broadcast, they are hashed, so that the bodies need not be sorted.
+    return load_documents(spark, responses.join(new.hint("shuffle_hash"), "doc_id", "left_semi"), layout, adds=True, resume=True)
 
 
 def repair_late_partitions(spark: SparkSession, responses: DataFrame, layout: LakeLayout) -> DataFrame:
@@ -150,7 +151,9 @@ def _add_recovered(spark: SparkSession, responses: DataFrame, index: DataFrame,
     done = {(r.domain, r.dataset_id, r.load_date, r.content) for r in held}
     todo = [p for p in plan if (p.domain, p.dataset_id, p.load_date, p.content) not in done]
     load_id = lake.new_load_id()
-    docs = one_response_per_doc(responses.join(new.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Hashed where they are too many to broadcast, so that neither bodies nor extracted rows are sorted to meet them.
+    ids = new.select("doc_id").distinct()
+    docs = one_response_per_doc(responses.join(ids, "doc_id", "left_semi"))
     rows = extract_rows(docs, [c for p in plan for c in p.columns], LAKE, require_valid=False).drop("columns")
     headers = new.select("doc_id", "dataset_id", "columns", "domain", "load_date")
     if todo:
