@@ -153,10 +153,10 @@ def _add_recovered(spark: SparkSession, responses: DataFrame, index: DataFrame,
     load_id = lake.new_load_id()
     # Hashed where they are too many to broadcast, so that neither bodies nor extracted rows are sorted to meet them.
     ids = new.select("doc_id").distinct()
-    docs = one_response_per_doc(responses.join(ids, "doc_id", "left_semi"))
+    docs = one_response_per_doc(responses.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
     rows = extract_rows(docs, [c for p in plan for c in p.columns], LAKE, require_valid=False).drop("columns")
     headers = new.select("doc_id", "dataset_id", "columns", "domain", "load_date")
     if todo:
-        write_rows(spark, rows.join(headers, ["doc_id", "dataset_id"]), todo, layout, load_id, adds=True)
+        write_rows(spark, rows.join(headers.hint("shuffle_hash"), ["doc_id", "dataset_id"]), todo, layout, load_id, adds=True)
     judged = index.join(new.select("doc_id", "domain", "load_date").distinct(), "doc_id")
     list_documents(spark, judged.withColumn("reason", F.lit(None).cast("string")), layout, load_id, adds=True)
