@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bronzelake.operators.durable import stored
 from bronzelake.operators.lake import LakeLayout
 from bronzelake.plans.upkeep import add_new_documents
 from bronzelake.session import configure
@@ -19,7 +20,8 @@ def run_ingest(stream: DataFrame, layout: LakeLayout, checkpoint: str) -> None:
     """Ingest all responses that ``stream`` has available; running it again resumes from ``checkpoint``."""
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
-        add_new_documents(configure(batch.sparkSession), batch, layout)
+        # A micro-batch reads its files whole on every use; once stored, each step reads only its columns.
+        add_new_documents(configure(batch.sparkSession), stored(batch, "landed"), layout)
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -35,6 +35,15 @@ def test_more_tasks_parse_a_larger_feed(spark, scratch, monkeypatch):
     assert landed_feed.spread_documents(feed).rdd.getNumPartitions() == landed_feed.input_bytes(feed) // 20 > few
 
 
+def test_stream_ingest_reads_each_micro_batch_from_a_stored_copy(spark, scratch, monkeypatch):
+    responses(spark, [("a", 200, "x"), ("b", 200, "y")]).write.parquet(scratch + "/in")
+    files = []
+    monkeypatch.setattr(ingest, "add_new_documents", lambda _, batch, layout: files.append(batch.inputFiles()))
+    stream = spark.readStream.schema(spark.read.parquet(scratch + "/in").schema).parquet(scratch + "/in")
+    ingest.run_ingest(stream, LakeLayout(scratch + "/lake"), scratch + "/checkpoint")
+    assert files and all(files)
+
+
 def test_templates_expand_to_one_url_per_instrument(spark):
     securities = spark.createDataFrame([("A B",), ("Ж",)], "secid string")
     templates = spark.createDataFrame([(1, "page", "/s/{secid}.xml"), (2, "index", "/i.xml")], "template_id int, name string, template string")
