@@ -43,6 +43,11 @@ def http_transport(timeout_seconds: float = 30.0) -> Transport:
     return get
 
 
+# A task hands its answers on when it holds so many, or so many bytes of bodies.
+_ANSWERS = 1000
+_BODY_BYTES = 8 << 20
+
+
 class FetchError(RuntimeError):
     """Some requests failed; all responses have been landed."""
 
@@ -50,7 +55,10 @@ class FetchError(RuntimeError):
 def fetch(urls: DataFrame, transport: Transport, run_id: int, n_partitions: int | None = None) -> DataFrame:
     """Responses for every row of ``urls(url)``, by default from as many tasks at once as the session has cores."""
 
+    columns = [f.split()[0] for f in RESPONSE_SCHEMA.split(", ")]
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
         for url in (url for batch in batches for url in batch["url"]):
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             try:
@@ -59,9 +67,14 @@ def fetch(urls: DataFrame, transport: Transport, run_id: int, n_partitions: int
                 status, content_type, body = None, None, None
             landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             doc_id = hashlib.sha1(f"{run_id}\x00{url}".encode()).hexdigest()[:24]
-            row = (doc_id, run_id, url, status, content_type, fetched, landed, body)
-            # One response at a time, so that a task never holds many bodies.
-            yield pd.DataFrame([row], columns=[f.split()[0] for f in RESPONSE_SCHEMA.split(", ")])
+            rows.append((doc_id, run_id, url, status, content_type, fetched, landed, body))
+            size += len(body or b"")
+            # Few answers at a time, so that a task never holds many bodies; a frame for each would cost more than fetching.
+            if len(rows) >= _ANSWERS or size >= _BODY_BYTES:
+                yield pd.DataFrame(rows, columns=columns).astype({"status": "Int32"})
+                rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns).astype({"status": "Int32"})
 
     tasks = n_partitions or urls.sparkSession.sparkContext.defaultParallelism
     return urls.select("url").repartition(tasks).mapInPandas(call, RESPONSE_SCHEMA)

@@ -27,6 +27,16 @@ def test_unanswered_and_failed_requests_are_landed_before_they_are_reported(spar
     assert {r.url: r.status for r in landed} == {"slow": None, "gone": 404, "good": 200}
 
 
+def test_answers_are_handed_on_together_unless_they_are_large():
+    urls = MagicMock()
+    fetch.fetch(urls, lambda url: (200, None, b"x" * int(url)), 1, 1)
+    call = urls.select.return_value.repartition.return_value.mapInPandas.call_args.args[0]
+    asked = lambda sizes: [len(part) for part in call(iter([pd.DataFrame({"url": [str(n) for n in sizes]})]))]
+    assert asked([1] * 2500) == [1000, 1000, 500]
+    assert asked([5 << 20] * 5) == [2, 2, 1]
+    assert asked([]) == []
+
+
 def test_more_tasks_parse_a_larger_feed(spark, scratch, monkeypatch):
     responses(spark, [(str(i), 200, "x" * 100) for i in range(100)]).coalesce(1).write.parquet(scratch + "/a feed")
     feed = spark.read.parquet(scratch + "/a feed")
