@@ -220,7 +220,8 @@ class QualityFilter:
 
     def __init__(self, docs: DataFrame, labels: DataFrame):
         trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-        longest = _longest(docs.join(trusted, "doc_id", "left_semi").select(_half().alias("half"), "text"))
+        # Only ids are broadcast; the texts stay where they are.
+        longest = _longest(docs.join(F.broadcast(trusted), "doc_id", "left_semi").select(_half().alias("half"), "text"))
         models = [_model(longest.where(F.col("half") != half)) for half in (0, 1)]
         score = perplexity(docs.sparkSession, models)
         self.perplexity = lambda text: score(text, _half())
