@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ MARGIN = 1.1  # widens the range on both sides: quantiles of a rare language res
 # Texts are turned into arrays so many documents, and scored so many bytes, at a time.
 _DOCUMENTS = 128
 _SLICE = 1 << 20
+# The driver works out the probabilities of so many n-grams at a time.
+_GRAMS = 1 << 17
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,21 +149,36 @@ def trained(texts: DataFrame) -> list[Level]:
 
 
 def _model(longest: DataFrame) -> list[Level]:
-    """The model that follows from the counts of the longest n-grams."""
-    rows = _estimates(_counts(longest)).toArrow()
-    size, gram, share, rest = (rows.column(i).to_numpy() for i in range(4))
+    """The model that follows from the counts of the longest n-grams.
+
+    N-grams are fetched one size at a time and turned into logarithms in pieces, so that the driver needs
+    little more memory than the model takes.
+    """
+    estimates = stored(_estimates(_counts(longest)), "estimates")
     levels: list[Level] = []
     for n in range(1, ORDER + 1):
-        own = np.flatnonzero(size == n)
-        own = own[np.argsort(gram[own])]
-        grams = gram[own]
-        shorter = np.exp(log_probabilities(levels, grams))
-        contexts, first = np.unique(grams >> 8, return_index=True)
-        logs = np.log(share[own] + rest[own] * shorter).astype(np.float32)
-        levels.append(Level(grams, logs, contexts, np.log(rest[own][first])))
+        levels.append(_level(levels, estimates.where(F.col("size") == n).select("gram", "share", "rest").toArrow()))
     return levels
 
 
+def _level(shorter: list[Level], rows: pa.Table) -> Level:
+    """The n-grams in ``rows(gram, share, rest)``, which are one byte longer than the longest in ``shorter``."""
+    order = np.argsort(rows.column("gram").to_numpy())
+    grams, share, rest = (rows.column(c).to_numpy()[order] for c in ("gram", "share", "rest"))
+    logs = np.empty(len(grams), np.float32)
+    for at in range(0, len(grams), _GRAMS):
+        part = slice(at, at + _GRAMS)
+        logs[part] = np.log(share[part] + rest[part] * np.exp(log_probabilities(shorter, grams[part])))
+    first = np.flatnonzero(np.diff(grams >> 8, prepend=-1))
+    return Level(grams, logs, grams[first] >> 8, np.log(rest[first]))
+
+
+def _shared(longest: DataFrame) -> tuple[Broadcast[list[Level]], bool]:
+    """The model that follows from ``longest``, held by the executors alone, and whether it knows any n-gram."""
+    model = _model(longest)
+    return longest.sparkSession.sparkContext.broadcast(model), len(model[0].grams) > 0
+
+
 def _each_once(model: list[Level], grams: np.ndarray) -> np.ndarray:
     """Like ``log_probabilities``, but looks repeated n-grams up once and all in order, which is faster."""
     different, places = np.unique(grams, return_inverse=True)
@@ -176,22 +194,21 @@ def _peak(logs: np.ndarray) -> float:
     return peak
 
 
-def perplexity(spark: SparkSession, models: list[list[Level]]) -> Callable[[Column, Column], Column]:
+def perplexity(models: list[Broadcast[list[Level]]]) -> Callable[[Column, Column], Column]:
     """A function of two columns, a text and which of ``models`` scores it: the perplexity per byte, as
     a struct of ``mean`` for the whole text and ``peak`` for its most surprising passage.
 
     Null texts count as empty; a text too short for one n-gram has no perplexity (null).
     """
-    shared = spark.sparkContext.broadcast(models)
 
     def score(texts: pa.Array, chosen: pa.Array) -> pa.Array:
         means, peaks = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
-        for number, model in enumerate(shared.value):
+        for number, model in enumerate(models):
             own = np.flatnonzero(chosen.to_numpy(zero_copy_only=False) == number)
             for first in range(0, len(own), _DOCUMENTS):
                 places = own[first : first + _DOCUMENTS]
                 data, ends = _bytes(texts.take(pa.array(places)))
-                parts = [_each_once(model, grams) for grams in _grams(data)]
+                parts = [_each_once(model.value, grams) for grams in _grams(data)]
                 logs = np.concatenate(parts) if parts else np.zeros(0, np.float32)
                 for k, begin, end in zip(places, np.insert(ends[:-1], 0, 0), ends - ORDER + 1, strict=True):
                     if end > begin:
@@ -222,14 +239,13 @@ class QualityFilter:
         trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
         # Only ids are broadcast; the texts stay where they are.
         longest = _longest(docs.join(F.broadcast(trusted), "doc_id", "left_semi").select(_half().alias("half"), "text"))
-        models = [_model(longest.where(F.col("half") != half)) for half in (0, 1)]
-        score = perplexity(docs.sparkSession, models)
+        models, taught = zip(*[_shared(longest.where(F.col("half") != half)) for half in (0, 1)], strict=True)
+        score = perplexity(list(models))
         self.perplexity = lambda text: score(text, _half())
         self.scores = stored(docs.select("doc_id", "lang", self.perplexity("text").alias("perplexity")), "perplexities")
         means = F.percentile_approx("perplexity.mean", [LOW_QUANTILE, HIGH_QUANTILE], 10_000)
         limits = F.array_append(means, F.percentile_approx("perplexity.peak", HIGH_QUANTILE, 10_000)).alias("limits")
-        taught = all(len(model[0].grams) for model in models)
-        known = self.scores.join(trusted, "doc_id").where(F.col("perplexity.mean").isNotNull() & F.lit(taught))
+        known = self.scores.join(trusted, "doc_id").where(F.col("perplexity.mean").isNotNull() & F.lit(all(taught)))
         self.shared = known.agg(limits).first()["limits"]
         self.limits = stored(known.where("lang is not null").groupBy("lang").agg(limits), "limits")
 

@@ -68,6 +68,16 @@ def test_probabilities_of_each_context_add_up_to_one(spark):
     assert np.allclose(totals, 1, atol=1e-3)
 
 
+def test_the_model_reaches_the_driver_one_size_of_n_grams_at_a_time(spark, monkeypatch):
+    good, *_ = corpus()
+    fetched, level = [], text_quality._level
+    monkeypatch.setattr(text_quality, "_level", lambda shorter, rows: fetched.append(rows.num_rows) or level(shorter, rows))
+    monkeypatch.setattr(text_quality, "_GRAMS", 100)
+    model = text_quality.trained(spark.createDataFrame(good, "doc_id long, text string, lang string"))
+    assert fetched == [len(own.grams) for own in model]
+    assert all((np.diff(own.grams) > 0).all() and (np.diff(own.contexts) > 0).all() for own in model)
+
+
 def test_every_trusted_document_teaches_a_model(spark, monkeypatch):
     good, *_ = corpus()
     taught, count = [], text_quality._longest
