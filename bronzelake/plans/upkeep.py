@@ -27,7 +27,7 @@ from bronzelake.plans.lake import (
     write_rows,
 )
 from bronzelake.session import configure
-from bronzelake.sources.datasets import LAKE, document_index, extract_rows, one_response_per_doc, winning_blocks
+from bronzelake.sources.datasets import LAKE, body_bytes, document_index, extract_rows, one_response_per_doc, winning_blocks
 
 _NO_HEADER = "no_header"
 
@@ -154,7 +154,8 @@ def _add_recovered(spark: SparkSession, responses: DataFrame, index: DataFrame,
     # Hashed where they are too many to broadcast, so that neither bodies nor extracted rows are sorted to meet them.
     ids = new.select("doc_id").distinct()
     docs = one_response_per_doc(responses.join(ids.hint("shuffle_hash"), "doc_id", "left_semi"))
-    rows = extract_rows(docs, [c for p in plan for c in p.columns], LAKE, require_valid=False).drop("columns")
+    names, n_bytes = [c for p in plan for c in p.columns], body_bytes(index.join(ids, "doc_id"))
+    rows = extract_rows(docs, names, LAKE, require_valid=False, n_bytes=n_bytes).drop("columns")
     headers = new.select("doc_id", "dataset_id", "columns", "domain", "load_date")
     if todo:
         write_rows(spark, rows.join(headers.hint("shuffle_hash"), ["doc_id", "dataset_id"]), todo, layout, load_id, adds=True)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from bronzelake.operators.lake import LakeLayout
-from bronzelake.plans import crawl, documents, instruments
+from bronzelake.plans import crawl, documents, instruments, lake
 from bronzelake.sources import feed as landed_feed
 from bronzelake.sources import fetch
 from bronzelake.streaming import ingest, monitor
@@ -45,6 +45,17 @@ def test_more_tasks_parse_a_larger_feed(spark, scratch, monkeypatch):
     assert landed_feed.spread_documents(feed).rdd.getNumPartitions() == landed_feed.input_bytes(feed) // 20 > few
 
 
+def test_more_tasks_extract_rows_from_larger_bodies(spark, scratch, monkeypatch):
+    rows = '<row v="1"/>' * 1000  # repeats itself, so the files stay small
+    body = f'<r><data id="a"><metadata><columns><column name="v"/></columns></metadata><rows>{rows}</rows></data></r>'
+    responses(spark, [(str(i), 200, body) for i in range(40)]).write.parquet(scratch + "/feed")
+    tasks = []
+    monkeypatch.setattr(landed_feed, "BODY_BYTES", 10_000)
+    monkeypatch.setattr(lake, "write_rows", lambda _, extracted, *rest: tasks.append(extracted.rdd.getNumPartitions()))
+    lake.load_documents(spark, spark.read.parquet(scratch + "/feed"), LakeLayout(scratch + "/lake"))
+    assert tasks == [40 * len(body) // 10_000]
+
+
 def test_stream_ingest_reads_each_micro_batch_from_a_stored_copy(spark, scratch, monkeypatch):
     responses(spark, [("a", 200, "x"), ("b", 200, "y")]).write.parquet(scratch + "/in")
     files = []
