@@ -45,6 +45,15 @@ def test_more_tasks_parse_a_larger_feed(spark, scratch, monkeypatch):
     assert landed_feed.spread_documents(feed).rdd.getNumPartitions() == landed_feed.input_bytes(feed) // 20 > few
 
 
+def test_dealing_responses_out_takes_no_memory_for_bodies(spark, scratch):
+    responses(spark, [(str(i), 200, "x") for i in range(100)]).write.parquet(scratch + "/feed")
+    dealt = landed_feed.spread_documents(spark.read.parquet(scratch + "/feed"))
+    # To deal rows in turn, Spark sorts them first, in memory and without showing it in the plan.
+    assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()
+    parts = [len(part) for part in dealt.rdd.glom().collect()]
+    assert sum(parts) == 100 and max(parts) < 50
+
+
 def test_more_tasks_extract_rows_from_larger_bodies(spark, scratch, monkeypatch):
     rows = '<row v="1"/>' * 1000  # repeats itself, so the files stay small
     body = f'<r><data id="a"><metadata><columns><column name="v"/></columns></metadata><rows>{rows}</rows></data></r>'
