@@ -54,6 +54,10 @@ def test_dealing_responses_out_takes_no_memory_for_bodies(spark, scratch):
     assert sum(parts) == 100 and max(parts) < 50
 
 
+def test_a_shuffle_streams_to_its_tasks_for_as_long_as_they_can_grow():
+    assert [landed_feed.tasks_for(n, 10) for n in (0, 1000, 2000, 8000, 12000)] == [0, 100, 200, 200, 300]
+
+
 def test_more_tasks_extract_rows_from_larger_bodies(spark, scratch, monkeypatch):
     rows = '<row v="1"/>' * 1000  # repeats itself, so the files stay small
     body = f'<r><data id="a"><metadata><columns><column name="v"/></columns></metadata><rows>{rows}</rows></data></r>'
