@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bronzelake.operators.lake import LakeLayout
 from bronzelake.plans.lake import build_catalog, load_documents, CatalogError
 from bronzelake.sources.datasets import document_index, extract_rows, one_response_per_doc, project_columns, unified_columns, winning_blocks
-from bronzelake.sources.envelope import parse_documents, with_text
+from bronzelake.sources.envelope import declared_charset, parse_documents, with_text
 
 VENUES = """<?xml version="1.0" encoding="UTF-8"?>
 <document>
@@ -199,6 +199,22 @@ def test_declared_charsets_and_long_declarations(spark):
         assert table(spark, [d for d in docs if d[0] == name], "t")[1] == [(text,)]
 
 
+def test_the_start_of_a_body_is_decoded_once(spark):
+    plan = responses(spark, []).select(declared_charset(F.col("body")).alias("charset"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("substring(body#") - plan.count("hex(substring(body#") == 1
+    assert plan.count("regexp_extract(") == 1
+
+
+def test_failed_requests_are_dropped_before_rows_are_extracted(spark):
+    body = "<r>" + ROWS.format("x") + "</r>"
+    feed = responses(spark, [("ok", 200, body), ("failed", 404, body), ("empty", 200, ""), ("lost", None, None)])
+    rows = extract_rows(feed, ["a"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "status#" in plan[plan.index("Repartition"):].split("Filter", 1)[-1].splitlines()[0]
+    assert "Filter" in plan[plan.index("Repartition"):]
+    assert {r.doc_id for r in rows.collect()} == {"ok"}
+
+
 def test_child_elements_never_fill_a_column(spark):
     body = "<r>" + ROWS.format(1).replace('<row a="1"/>', "<row><_a>child</_a><a>child</a></row><row a='own'/>") + "</r>"
     assert ("own",) in (rows := table(spark, [("d", 200, body)], "t")[1])
